@@ -38,3 +38,27 @@ CASES = [
 def test_matches_sql(spark, job, sql, which, sf001, odd):
     folder = sf001 if which == "sf0.01" else odd
     assert_same_rows(job(spark, folder), duckdb_result(folder, sql))
+
+
+from parcelval.plans import group_jobs as G
+from parcelval.plans import join_jobs as J
+
+JOIN_CASES = [
+    (J.enrich_sales_with_snapshot, J.ENRICHED_SALES_SQL),
+    (J.match_sales_to_parcels, J.MATCHED_SALES_SQL),
+    (J.preview_training_rows, J.PREVIEW_SQL),
+    (J.reconcile_row_counts, J.RECONCILE_SQL),
+    (J.column_mismatch, J.COLUMN_MISMATCH_SQL),
+    (J.smallest_positive_value, J.SMALLEST_POSITIVE_SQL),
+    (G.zip_group_counts, G.ZIP_GROUP_COUNTS_SQL),
+    (G.zip_group_deviation, G.ZIP_GROUP_DEVIATION_SQL),
+    (G.zip_error_summary, G.ZIP_ERROR_SUMMARY_SQL),
+    (G.period_label_medians, G.PERIOD_MEDIANS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", JOIN_CASES, ids=[c[0].__name__ for c in JOIN_CASES])
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_joined_matches_sql(spark, job, sql, which, sf001, odd):
+    folder = sf001 if which == "sf0.01" else odd
+    assert_same_rows(job(spark, folder), duckdb_result(folder, sql))
