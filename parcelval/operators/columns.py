@@ -81,7 +81,8 @@ def one_hot(df: DataFrame, levels: dict[str, list], null_indicator: bool = True)
     names = []
     for c, values in levels.items():
         for v in values:
-            label = f"{c}_{v}"
+            text = str(int(v)) if isinstance(v, float) and v.is_integer() else str(v)
+            label = f"{c}_{text}".replace(".", "_").replace("`", "_")
             new_cols.append(F.col(c).eqNullSafe(F.lit(v)).cast("double").alias(label))
             names.append(label)
         if null_indicator:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelval.operators.groups import group_count, group_deviation
 from parcelval.operators.joins import match_sales
-from parcelval.operators.medians import approx_group_median, group_median, period_medians
+from parcelval.operators.medians import group_median, period_medians
 from parcelval.plans import features, tables
 from parcelval.plans.join_jobs import MATCHED_SALES_SQL
 
@@ -129,4 +129,3 @@ def exact_zip_medians(snapshots: DataFrame) -> DataFrame:
     return group_median(snaps, ["snapshot_year", "regionidzip"], "taxvaluedollarcnt", out="median_value")
 
 
-__all__ = ["approx_group_median"]
