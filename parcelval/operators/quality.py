@@ -39,12 +39,17 @@ def repeated_keys(df: DataFrame, key: list[str], report_column: str) -> DataFram
 def split_clean(df: DataFrame, key: list[str], rules: dict[str, Column] | None = None) -> tuple[DataFrame, DataFrame]:
     """(clean, quarantine): rows without any violation, one copy per key; everything else.
 
-    ``quarantine`` is the input minus ``clean`` as a multiset, so every input
-    row lands in exactly one of the two.
+    Every input row lands in exactly one of the two. Only rows of repeated
+    keys (found with a count per key) go through a multiset difference, so
+    the common case is two filters and an anti join.
     """
     rules = rules or snapshot_rules()
     ok = F.lit(True)
     for c, cond in rules.items():
         ok = ok & (F.col(c).isNull() | cond)
-    clean = df.where(ok).dropDuplicates(key)
-    return clean, df.exceptAll(clean)
+    good, bad = df.where(ok), df.where(~ok)
+    repeated = good.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*key)
+    single = good.join(repeated, on=key, how="left_anti")
+    copies = good.join(repeated, on=key, how="left_semi")
+    kept = copies.dropDuplicates(key)
+    return single.unionByName(kept), bad.unionByName(copies.exceptAll(kept))
