@@ -55,20 +55,25 @@ PERIOD_DIMENSIONS = {
 }
 
 
-def period_medians(df: DataFrame, date: str, value: str, exact: bool = True,
-                   accuracy: int = 10000) -> DataFrame:
-    """Attach ``{dim}_median`` of ``value`` for the row's year, calendar month and quarter.
+def fit_period_medians(df: DataFrame, date: str, value: str, exact: bool = True,
+                       accuracy: int = 10000) -> DataFrame:
+    """(_dim, _period, _median): medians of ``value`` per year, calendar month and quarter.
 
     All three dimensions are stacked into one (dimension, period) key so a
     single median job serves them; months and quarters pool across years.
+    Fit on training rows only, then attach to any table with
+    ``apply_period_medians``.
     """
     stacked = df.select(F.col(value).alias("_value"), F.explode(F.array(*[
         F.struct(F.lit(name).alias("_dim"), fn(F.col(date)).cast("int").alias("_period"))
         for name, fn in PERIOD_DIMENSIONS.items()])).alias("_e")).select("_e._dim", "_e._period", "_value")
     if exact:
-        medians = group_median(stacked, ["_dim", "_period"], "_value", out="_median")
-    else:
-        medians = approx_group_median(stacked, ["_dim", "_period"], "_value", out="_median", accuracy=accuracy)
+        return group_median(stacked, ["_dim", "_period"], "_value", out="_median")
+    return approx_group_median(stacked, ["_dim", "_period"], "_value", out="_median", accuracy=accuracy)
+
+
+def apply_period_medians(df: DataFrame, medians: DataFrame, date: str) -> DataFrame:
+    """Attach ``{dim}_median`` for the row's period; the medians table is bounded by the calendar."""
     out = df
     for name, fn in PERIOD_DIMENSIONS.items():
         m = medians.where(F.col("_dim") == F.lit(name)).select(
@@ -76,3 +81,9 @@ def period_medians(df: DataFrame, date: str, value: str, exact: bool = True,
         out = (out.withColumn(f"_{name}_period", fn(F.col(date)).cast("int"))
                .join(F.broadcast(m), on=f"_{name}_period", how="left").drop(f"_{name}_period"))
     return out
+
+
+def period_medians(df: DataFrame, date: str, value: str, exact: bool = True,
+                   accuracy: int = 10000) -> DataFrame:
+    """Attach the median ``value`` of the row's year, calendar month and quarter, fitted on ``df``."""
+    return apply_period_medians(df, fit_period_medians(df, date, value, exact, accuracy), date)
