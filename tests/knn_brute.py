@@ -1,4 +1,4 @@
-"""Brute-force nearest-neighbour means with NumPy, as the reference for the grid search."""
+"""Brute-force nearest-neighbour means with NumPy, the expected values for the grid search."""
 
 from __future__ import annotations
 
