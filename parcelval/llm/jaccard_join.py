@@ -28,6 +28,8 @@ RANGE_TOKENS = 4_000_000
 CROWD = 32
 MOST = 2 ** 31 - 1
 SLICE_TEXTS = 2_000
+GROUP_NODES = 64
+LEADERS = 16
 
 
 def _node(tokens: np.ndarray) -> int:
@@ -144,11 +146,12 @@ def joinable(docs: DataFrame, sizes: DataFrame, text: str) -> DataFrame:
     dealt = docs.select(F.col(text).cast("string").alias("body")).mapInArrow(
         _deal(bits), "range long, low binary, high binary, sizes binary, nodes binary")
     shared = dealt.groupBy("range").applyInArrow(_find_shared(bits), "node long, items array<struct<holders:int,token:long>>")
-    gathered = (shared.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
-                .join(sizes, "node"))
+    once = lambda items: F.filter(items, lambda x, i: (i == 0) | (F.get(items, i - 1)["token"] != x["token"]))
+    gathered = (shared.groupBy("node").agg(F.sort_array(F.flatten(F.collect_list("items"))).alias("items"))
+                .withColumn("items", F.transform(F.array("items"), once)[0]).join(sizes, "node"))
     spare = F.floor(F.col("n") * (100 - THRESHOLD_PERCENT) / 100) - (F.col("n") - F.size("items"))
     return (gathered.withColumn("spare", spare.cast("int")).where("spare >= 0")
-            .select("node", "n", F.sort_array("items")["token"].alias("tokens"), (F.col("spare") + 1).alias("prefix")))
+            .select("node", "n", F.col("items")["token"].alias("tokens"), (F.col("spare") + 1).alias("prefix")))
 
 
 def _similar(a: Column, b: Column, n_a: Column, n_b: Column) -> Column:
@@ -181,39 +184,67 @@ def components(links: DataFrame) -> DataFrame:
             return parts
 
 
+def follow_leaders(entries: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Links found by comparing nodes with leaders, and the parts they make.
+
+    ``entries`` has a row per node and prefix shingle. In every round each
+    shingle names one of its holders as leader, and a node is compared with the
+    ``LEADERS`` that most of its shingles name among those it isn't connected
+    with. Rounds end once fewer than a tenth of the nodes asked find a link.
+    """
+    links, parts, turn = None, None, 0
+    while True:
+        placed = entries if parts is None else entries.join(parts, "node", "left")
+        placed = placed.withColumn("part", F.col("node") if parts is None else F.coalesce("part", "node"))
+        drawn = F.struct(F.xxhash64("node", "token", F.lit(turn)).alias("draw"), F.col("node").alias("leader"),
+                         F.col("part").alias("led"))
+        leaders = (placed.groupBy("token").agg(F.min(drawn).alias("first"), F.min("part").alias("low"), F.max("part").alias("high"))
+                   .where("low != high").select("token", "first.leader", "first.led"))
+        votes = (placed.join(leaders, "token").where("part != led")
+                 .groupBy("node", "leader").agg(F.count("*").alias("votes")))
+        ranked = votes.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("votes", "leader")), False).alias("ranked"))
+        asked = cut_lineage(ranked.select(F.col("node").alias("a"), F.explode(F.slice("ranked", 1, LEADERS)["leader"]).alias("b")))
+        found = cut_lineage(compare(asked, sets))
+        links = found if links is None else links.unionByName(found)
+        parts = components(links)
+        turn += 1
+        if found.select("a").distinct().count() * 10 <= asked.select("a").distinct().count():
+            return links, parts
+
+
 def link_nodes(sets: DataFrame) -> DataFrame:
     """Links that connect every pair of similar nodes, directly or over others.
 
-    ``sets`` is a written table as ``joinable`` gives it. Members of a group
-    aren't compared with each other once they are connected.
+    ``sets`` is a written table as ``joinable`` gives it. Members of a part
+    aren't compared with each other once they are connected. A part is stored
+    as groups of about ``GROUP_NODES`` nodes, so a union has a bounded size.
     """
-    entries = cut_lineage(sets.select("node", "n", F.explode(F.slice("tokens", F.lit(1), F.col("prefix"))).alias("token")))
-    leaders = entries.groupBy("token").agg(F.min("node").alias("leader"), F.count("*").alias("held")).where("held > 1")
-    led = (entries.join(leaders, "token").where("node != leader").groupBy("node", "leader").agg(F.count("*").alias("votes"))
-           .groupBy("node").agg(F.max(F.struct("votes", "leader"))["leader"].alias("leader")))
-    first = cut_lineage(compare(led.select(F.col("node").alias("a"), F.col("leader").alias("b")), sets))
-    parts = components(first)
-    grouped = cut_lineage(entries.join(parts, "node", "left").withColumn("part", F.coalesce("part", "node")))
-    members = grouped.select("node", "part").distinct().groupBy("part").agg(F.count("*").alias("members"))
-    columns = grouped.groupBy("token", "part").agg(F.count("*").alias("here")).join(members, "part")
-    contested = columns.groupBy("token").agg(F.count("*").alias("parts")).where("parts > 1").select("token")
-    columns = cut_lineage(columns.join(contested, "token"))
-    # The smaller of two groups asks; ties by name.
-    asks = F.struct("q.members", "q.part") < F.struct("g.members", "g.part")
-    rivals = columns.alias("q").join(columns.alias("g"), (F.col("q.token") == F.col("g.token")) & asks).select(
-        F.col("q.part").alias("part"), F.col("g.part").alias("group"), F.col("q.token").alias("token"))
-    queries = cut_lineage(rivals.join(grouped.select("token", "part", "node", "n"), ["token", "part"])
-                          .select("node", "n", "group").distinct())
-    unions = (sets.select("node", F.explode("tokens").alias("token")).join(parts, "node", "left")
-              .select(F.coalesce("part", "node").alias("group"), "token")
-              .join(queries.select("group").distinct(), "group").distinct())
-    overlap = (queries.join(sets.select("node", F.explode("tokens").alias("token")), "node")
-               .join(unions, ["group", "token"]).groupBy("node", "n", "group").agg(F.count("*").alias("common")))
-    opened = cut_lineage(overlap.where(100 * F.col("common") >= THRESHOLD_PERCENT * F.col("n")).select("node", "n", "group"))
-    own = entries.select("node", "token").join(opened, "node")
-    others = grouped.select(F.col("part").alias("group"), "token", F.col("node").alias("b"), F.col("n").alias("n_b"))
-    close = (100 * F.least("n", "n_b") >= THRESHOLD_PERCENT * F.greatest("n", "n_b"))
-    pairs = own.join(others, ["group", "token"]).where(close).select(F.col("node").alias("a"), "b").distinct()
+    entries = cut_lineage(sets.select("node", "n", F.size("tokens").alias("shared"), F.posexplode(
+        F.slice("tokens", F.lit(1), F.col("prefix"))).alias("place", "token"))
+        .select("node", "n", "token", (F.col("shared") - F.col("place")).alias("left")))
+    first, parts = follow_leaders(entries, sets)
+    named = sets.select("node").join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
+    blocks = F.ceil(F.col("members") / GROUP_NODES)
+    sized = named.join(named.groupBy("part").agg(F.count("*").alias("members")), "part")
+    grouped = cut_lineage(sized.withColumn("group", F.xxhash64("part", F.pmod(F.xxhash64("node"), blocks))))
+    placed = entries.join(grouped, "node")
+    contested = placed.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high")
+    placed = cut_lineage(placed.join(contested.select("token"), "token"))
+    columns = placed.groupBy("token", "group", "part", "members").agg(F.max("left").alias("left"), F.min("n").alias("n"))
+    # Of two parts the smaller one asks; ties by name. Two texts have no more in common than either
+    # has left from their first common shingle on, so a late one can't be the first of a similar pair.
+    asks = ((F.struct("q.members", "q.part") < F.struct("g.members", "g.part"))
+            & ((100 + THRESHOLD_PERCENT) * F.least("q.left", "g.left") >= THRESHOLD_PERCENT * (F.col("q.n") + F.col("g.n"))))
+    queries = cut_lineage(placed.alias("q").join(columns.alias("g"), (F.col("q.token") == F.col("g.token")) & asks)
+                          .select("q.node", "g.group").distinct())
+    unions = (sets.join(grouped, "node").join(queries.select("group").distinct(), "group", "left_semi")
+              .groupBy("group").agg(F.array_distinct(F.flatten(F.collect_list("tokens"))).alias("union")))
+    overlap = F.size(F.array_intersect("tokens", "union"))
+    opened = cut_lineage(queries.join(sets.select("node", "n", "tokens"), "node").join(unions, "group")
+                         .where(100 * overlap >= THRESHOLD_PERCENT * F.col("n")).select("node", "n", "group"))
+    others = grouped.join(sets.select(F.col("node"), "n"), "node").select("group", F.col("node").alias("b"), F.col("n").alias("n_b"))
+    close = 100 * F.least("n", "n_b") >= THRESHOLD_PERCENT * F.greatest("n", "n_b")
+    pairs = opened.join(others, "group").where(close).select(F.col("node").alias("a"), "b")
     return cut_lineage(first.unionByName(compare(pairs, sets)))
 
 
