@@ -27,8 +27,8 @@ FIXED_CODE_LISTS: dict[str, list[int]] = {
 }
 
 # A decimal number with an optional exponent, e.g. 6037, 60371066.461001, 6.0371066461e+13.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-DIGITS = r"^[0-9]+$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+DIGITS = r"^[0-9]+\z"
 
 
 def fixed_code(c: Column, values: list[int]) -> Column:
@@ -39,9 +39,15 @@ def fixed_code(c: Column, values: list[int]) -> Column:
             .cast("int"))
 
 
+def finite_number(c: Column) -> Column:
+    """Number text as a double; null where the number is too large for one."""
+    value = c.cast("double")
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
+
+
 def decimal_number(c: Column) -> Column:
     """Text read as a double when it is a decimal number (exponent allowed), else null."""
-    return F.when(c.rlike(DECIMAL_NUMBER), c.cast("double"))
+    return F.when(c.rlike(DECIMAL_NUMBER), finite_number(c))
 
 
 def digits_suffix(c: Column, start: int) -> Column:

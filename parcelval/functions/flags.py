@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from parcelval.functions.codes import finite_number
+
 # Flag text that means "set"; matching is exact (case and blanks count).
 SET_FLAG_VALUES = ["true", "Y"]
 
 # A plain decimal number: optional sign, digits with an optional fraction.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def flag_number(c: Column) -> Column:
@@ -19,7 +21,7 @@ def flag_number(c: Column) -> Column:
     """
     return (F.when(c.isNull(), F.lit(None).cast("double"))
             .when(c.isin(*SET_FLAG_VALUES), F.lit(1.0))
-            .when(c.rlike(PLAIN_DECIMAL), c.cast("double")))
+            .when(c.rlike(PLAIN_DECIMAL), finite_number(c)))
 
 
 def flag_is_valid(c: Column) -> Column:

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelval.session import cut_lineage
+
 
 def group_median(df: DataFrame, keys: list[str], value: str, out: str = "median",
                  partitions: int | None = None) -> DataFrame:
@@ -22,7 +24,8 @@ def group_median(df: DataFrame, keys: list[str], value: str, out: str = "median"
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     base = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
-    ordered = base.repartitionByRange(n_parts, *keys, "_v").withColumn("_p", F.spark_partition_id())
+    # Written once: every branch below must see the same partitions.
+    ordered = cut_lineage(base.repartitionByRange(n_parts, *keys, "_v").withColumn("_p", F.spark_partition_id()))
 
     counts = ordered.groupBy(*keys, "_p").agg(F.count(F.lit(1)).alias("_c"))
     before = Window.partitionBy(*keys).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A valid census tract-and-block code: exactly 14 ASCII digits.
-CENSUS_CODE = r"^[0-9]{14}$"
+CENSUS_CODE = r"^[0-9]{14}\z"
 
 
 def snapshot_rules() -> dict[str, Column]:

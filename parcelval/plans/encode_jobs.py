@@ -118,10 +118,21 @@ def merge_bath_and_area_columns(spark: SparkSession, folder: str) -> DataFrame:
         *KEY, "bathroom_count", "finishedsquarefeet50")
 
 
+def full_bath_room_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Bathrooms of every parcel without its three-quarter baths; null where either count is."""
+    return features.with_merged_columns(tables.snapshots(spark, folder)).select(*KEY, "full_bath_room_count")
+
+
 def _max_sentinel_sql(a: str, b: str) -> str:
     return f"CASE WHEN greatest(coalesce({a}, -1), coalesce({b}, -1)) <> -1 THEN greatest(coalesce({a}, -1), coalesce({b}, -1)) END"
 
 
+FULL_BATH_ROOMS_SQL = f"""
+SELECT parcelid, snapshot_year,
+       {_max_sentinel_sql("bathroomcnt", "calculatedbathnbr")} - threequarterbathnbr AS full_bath_room_count
+FROM parcel_snapshots
+"""
+
 MERGED_COLUMNS_SQL = f"""
 SELECT parcelid, snapshot_year,
        {_max_sentinel_sql("bathroomcnt", "calculatedbathnbr")} AS bathroom_count,

@@ -60,12 +60,16 @@ def with_fixed_codes(df: DataFrame, lists: dict[str, list[int]] | None = None) -
 
 
 def with_merged_columns(df: DataFrame) -> DataFrame:
-    """bathroom_count and finishedsquarefeet50 as the larger of two inputs; inputs dropped."""
+    """bathroom_count and finishedsquarefeet50 as the larger of two inputs; inputs dropped.
+
+    full_bath_room_count is bathroom_count without the three-quarter baths.
+    """
     return (df.withColumns({
         "bathroom_count": bathroom_count(df),
         "finishedsquarefeet50": merge_values(F.col("finishedsquarefeet50"), F.col("finishedfloor1squarefeet"),
                                              "max", sentinel=-1),
-    }).drop("bathroomcnt", "calculatedbathnbr", "finishedfloor1squarefeet"))
+    }).withColumn("full_bath_room_count", merge_values(F.col("bathroom_count"), F.col("threequarterbathnbr"), "dif"))
+            .drop("bathroomcnt", "calculatedbathnbr", "finishedfloor1squarefeet"))
 
 
 def with_census_parts(df: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import time
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -184,37 +185,43 @@ def _folder_tag(folder: str) -> str:
     return hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:16]
 
 
-def published_model_path(spark: SparkSession, folder: str) -> str:
-    """Where the refitted model of one data folder is published for later scoring."""
+def _versions_path(spark: SparkSession, folder: str) -> str:
+    """Where the refitted models of one data folder are published, one sub-folder per version."""
     return f"{work_dir(spark)}/models/refit_gbt/{_folder_tag(folder)}"
 
 
 def refit_model(spark: SparkSession, folder: str) -> tuple[PipelineModel, int]:
-    """Fit 'gbt' with first candidates on all trimmed rows; save it and publish it if none is."""
+    """Fit 'gbt' with first candidates on all trimmed rows and publish it as the newest version."""
     params = M.GbtParams.from_values(first_candidates(search_space(spark, folder)["gbt"]))
     rows = trim_label(_rows(spark, folder)).persist()
     model = M.fit_full(rows, feature_names(rows), params)
-    model.write().save(f"{run_dir(spark, 'refit_gbt')}/model")
-    published = published_model_path(spark, folder)
-    try:
-        PipelineModel.load(published)
-    except Exception:
-        model.write().save(published)
-    return model, rows.count()
-
-
-def load_or_refit(spark: SparkSession, folder: str) -> PipelineModel:
-    """The published refitted model of ``folder``; fitted and published first when there is none."""
-    try:
-        return PipelineModel.load(published_model_path(spark, folder))
-    except Exception:
-        refit_model(spark, folder)
-        return load_saved_model(published_model_path(spark, folder))
-
-
-def load_saved_model(path: str) -> PipelineModel:
-    """Load a saved pipeline; a missing or unreadable model is an error."""
-    return PipelineModel.load(path)
+    used = rows.count()
+    rows.unpersist()
+    saved = f"{run_dir(spark, 'refit_gbt')}/model"
+    model.write().save(saved)
+    # Moved into place once complete, so a half-written model is never the newest.
+    files, path = _files(spark, saved)
+    target = path(_versions_path(spark, folder))
+    files.mkdirs(target)
+    if not files.rename(path(saved), path(f"{target}/v{time.time_ns():020d}")):
+        raise OSError(f"could not publish the model saved at {saved}")
+    return model, used
+
+
+def _files(spark: SparkSession, address: str):
+    """The file system that holds ``address``, and the maker of its paths."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    return path(address).getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def latest_model(spark: SparkSession, folder: str) -> PipelineModel:
+    """The newest published model of ``folder``; an error when there is none or it can't be read."""
+    base = _versions_path(spark, folder)
+    files, path = _files(spark, base)
+    if not files.exists(path(base)):
+        raise FileNotFoundError(f"no model has been published for {folder}")
+    newest = max(status.getPath().toString() for status in files.listStatus(path(base)))
+    return PipelineModel.load(newest)
 
 
 def refit_on_all_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -226,8 +233,8 @@ def refit_on_all_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
-    """Features of the refitted model ranked by importance (ties by name)."""
-    ranked = sorted(M.importances(load_or_refit(spark, folder)), key=lambda x: (-x[1], x[0]))
+    """Features of a model refitted on all rows, ranked by importance (ties by name)."""
+    ranked = sorted(M.importances(refit_model(spark, folder)[0]), key=lambda x: (-x[1], x[0]))
     return spark.createDataFrame([(n, v, i + 1) for i, (n, v) in enumerate(ranked)],
                                  "feature string, importance double, rank int")
 
@@ -266,14 +273,14 @@ def refit_and_score_periods(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_from_saved_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Score both snapshots with the published saved model, without training when one exists."""
-    model = load_or_refit(spark, folder)
+    """Score both snapshots with the newest published model, without training; an error when there is none."""
+    model = latest_model(spark, folder)
     return _export(spark, score_snapshots(model, tables.snapshots(spark, folder), True), "periods_saved_model")
 
 
 def score_periods_each_month(spark: SparkSession, folder: str) -> DataFrame:
-    """As the October-copied scoring, with each of October, November and December scored."""
-    model = load_or_refit(spark, folder)
+    """Refit on all trimmed rows and score each of October, November and December."""
+    model, _ = refit_model(spark, folder)
     return _export(spark, score_snapshots(model, tables.snapshots(spark, folder), False), "periods_each_month")
 
 

@@ -43,14 +43,13 @@ def upsert_latest_parcel_state(spark: SparkSession, folder: str) -> DataFrame:
     """Current state per parcel after applying the snapshots in year order.
 
     Each application writes a new version of the keyed state table, which the
-    next application reads; applying the latest snapshot a second time shows
-    that a re-application changes nothing.
+    next application reads. Applying a snapshot again changes nothing.
     """
     snaps = tables.snapshots(spark, folder)
     years = sorted(r[0] for r in snaps.select("snapshot_year").distinct().collect())
     base = run_dir(spark, "parcel_state")
     state = None
-    for version, year in enumerate(years + years[-1:]):
+    for version, year in enumerate(years):
         merged = merge_latest(state, snaps.where(F.col("snapshot_year") == year))
         path = f"{base}/v{version}"
         merged.write.mode("errorifexists").parquet(path)

@@ -75,7 +75,7 @@ def test_refit_scores_and_saved_model(spark, sf001):
     saved = MJ.score_from_saved_model(spark, sf001)
     again = MJ.score_from_saved_model(spark, sf001)
     assert saved.exceptAll(again).count() == 0
-    published = PipelineModel.load(MJ.published_model_path(spark, sf001))
+    published = MJ.latest_model(spark, sf001)
     direct = MJ.score_snapshots(published, snaps, True)
     assert saved.exceptAll(direct).count() == 0
     each = MJ.score_periods_each_month(spark, sf001)
@@ -89,7 +89,7 @@ def test_refit_scores_and_saved_model(spark, sf001):
 
 def test_missing_model_is_an_error(spark, tmp_path):
     with pytest.raises(Exception):
-        MJ.load_saved_model(str(tmp_path / "absent"))
+        MJ.score_from_saved_model(spark, str(tmp_path / "absent"))
 
 
 def test_feature_importance_sums_to_one(spark, sf001):
