@@ -49,22 +49,14 @@ def union_by_name(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def one_hot_levels(df: DataFrame, cols: list[str], max_levels: int = 1000) -> dict[str, list]:
-    """Observed non-null levels per column, at most ``max_levels`` each.
-
-    Levels become column names, so they are brought to the driver; a column
-    with more levels than ``max_levels`` is rejected rather than truncated.
-    """
+def one_hot_levels(df: DataFrame, cols: list[str]) -> dict[str, list]:
+    """Observed non-null levels per column; they become column names, so they are brought to the driver."""
     stacked = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"),
                                                     F.col(c).cast("string").alias("level"))
                                            for c in cols])).alias("e")).select("e.*")
-    levels = stacked.where(F.col("level").isNotNull()).groupBy("column_name", "level").count()
-    sizes = {r["column_name"]: r["n"] for r in levels.groupBy("column_name").agg(F.count("*").alias("n")).collect()}
-    too_many = [c for c, n in sizes.items() if n > max_levels]
-    if too_many:
-        raise ValueError(f"too many levels for one-hot encoding: {too_many}")
+    levels = stacked.where(F.col("level").isNotNull()).distinct()
     out: dict[str, list] = {c: [] for c in cols}
-    for r in levels.select("column_name", "level").collect():
+    for r in levels.collect():
         out[r["column_name"]].append(r["level"])
     types = dict(df.dtypes)
     for c in cols:

@@ -40,7 +40,23 @@ def match_sales(sales: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 ENRICHED_COLUMNS = SALES_COLUMNS + [c for c in PARCEL_COLUMNS if c != "parcelid"]
 
+# Most group rows that are broadcast, and over how many copies a larger table's keys are spread.
+BROADCAST_GROUPS = 500_000
+SALTS = 16
 
-def merge_year_frames(first: DataFrame, second: DataFrame, key: str = "ParcelId") -> DataFrame:
-    """Inner join of two per-parcel frames; parcels in only one are dropped."""
-    return first.join(second, on=key, how="inner")
+
+def join_groups(df: DataFrame, groups: DataFrame, keys: list[str], most_broadcast: int = BROADCAST_GROUPS) -> DataFrame:
+    """``df`` with the columns of ``groups``, which has one row per key; null keys match nothing.
+
+    ``groups`` is counted first: pass a written table. Up to ``most_broadcast``
+    rows are broadcast, so ``df`` isn't shuffled. A larger table is repeated
+    ``SALTS`` times and the rows of each key are spread over the repeats, so a
+    hot key isn't one task's work.
+    """
+    if groups.count() <= most_broadcast:
+        joined = df.join(F.broadcast(groups), keys, "left")
+    else:
+        repeats = groups.withColumn("_salt", F.explode(F.array(*[F.lit(i).cast("long") for i in range(SALTS)])))
+        salted = df.withColumn("_salt", F.pmod(F.xxhash64(*df.columns), F.lit(SALTS).cast("long")))
+        joined = salted.join(repeats, [*keys, "_salt"], "left")
+    return joined.select(*df.columns, *[c for c in groups.columns if c not in keys])

@@ -28,7 +28,7 @@ from parcelval.plans import scoring, tables
 from parcelval.plans.ingest_jobs import scoring_frame
 from parcelval.schema import CATEGORICAL_FEATURES, SALES_COLUMNS
 from parcelval.session import run_dir, work_dir
-from parcelval.sources.store import write_single_csv
+from parcelval.sources.store import export_csv_parts
 
 PASSTHROUGH = ["parcelid", "transactiondate", "recorded_at", "logerror"]
 DATE_PARTS = ["year", "month", "quarter"]
@@ -101,6 +101,8 @@ def _train(spark: SparkSession, folder: str, learner: str) -> tuple[M.FitResult,
     train, valid = train.persist(), valid.persist()
     categories = CATEGORICAL_FEATURES if learner == "gbt_categorical" else []
     result = M.fit_early_stopped(train, valid, names, params, categories)
+    train.unpersist()
+    valid.unpersist()
     out = run_dir(spark, f"train_{learner}")
     result.model.write().save(f"{out}/model")
     curve = spark.createDataFrame(
@@ -135,6 +137,8 @@ def early_stopping_curve(spark: SparkSession, folder: str) -> DataFrame:
     valid_curve = M.prefix_errors(full, valid)
     train_curve = M.prefix_errors(full, train)
     best = M.kept_length(valid_curve, params.patience)
+    train.unpersist()
+    valid.unpersist()
     return spark.createDataFrame(
         [(i + 1, float(t), float(v), i + 1 == best) for i, (t, v) in enumerate(zip(train_curve, valid_curve))],
         "iteration int, train_mae double, valid_mae double, is_best boolean")
@@ -177,6 +181,8 @@ def tune_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
             kept = full if best == len(valid_curve) else M.build_pipeline(names, fills, p, max_iter=best).fit(train)
             kept.write().save(f"{out}/combination_{cid}")
             results.append((cid, combos[cid], float(train_curve[best - 1]), float(valid_curve[best - 1]), best))
+    train.unpersist()
+    valid.unpersist()
     return spark.createDataFrame(sorted(results), "combination_id int, params map<string,string>, "
                                                   "train_mae double, valid_mae double, best_iteration int")
 
@@ -243,26 +249,20 @@ def score_snapshots(model: PipelineModel, snapshots: DataFrame, copy_october: bo
     """The wide submission table: each snapshot's parcels scored for October to December.
 
     With ``copy_october`` each row is scored once (month 10) and the score is
-    copied to the later months; otherwise every month is scored.
+    copied to the later months; otherwise every month is scored on the same row.
     """
-    months = [10] if copy_october else scoring.TARGET_MONTHS
-    frame = scoring_frame(snapshots, months).withColumn(
-        "snapshot_year", (F.col("year") + F.lit(2016)).cast("int"))
-    scored = model.transform(frame).select("parcelid", "snapshot_year", "month",
-                                           round_score(F.col("prediction"), 4).alias("score"))
-    if copy_october:
-        per_row = scored.select("parcelid", "snapshot_year",
-                                *[F.col("score").alias(f"month_{m}") for m in scoring.TARGET_MONTHS])
-    else:
-        per_row = (scored.groupBy("parcelid", "snapshot_year").pivot("month", scoring.TARGET_MONTHS)
-                   .agg(F.first("score")))
-        per_row = per_row.select("parcelid", "snapshot_year",
-                                 *[F.col(str(m)).alias(f"month_{m}") for m in scoring.TARGET_MONTHS])
-    return scoring.submission_table(per_row)
+    months = scoring.TARGET_MONTHS[:1] if copy_october else scoring.TARGET_MONTHS
+    rows = scoring_frame(snapshots, months[:1]).withColumn("snapshot_year", (F.col("year") + F.lit(2016)).cast("int"))
+    for month in months:
+        dated = rows.withColumns({"month": F.lit(month), "quarter": FE.quarter_of_month(F.lit(month))})
+        rows = model.transform(dated).select(*rows.columns, round_score(F.col("prediction"), 4).alias(f"month_{month}"))
+    scores = [F.col(f"month_{m if m in months else months[0]}").alias(f"month_{m}") for m in scoring.TARGET_MONTHS]
+    return scoring.submission_table(rows.select("parcelid", "snapshot_year", *scores))
 
 
 def _export(spark: SparkSession, wide: DataFrame, name: str) -> DataFrame:
-    path = write_single_csv(wide, run_dir(spark, name), "submission.csv", order_by="ParcelId")
+    path = f"{run_dir(spark, name)}/submission"
+    export_csv_parts(wide, path, header=True)
     return spark.read.option("header", "true").schema(wide.schema).csv(path)
 
 
