@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from parcelval.operators.columns import one_hot, one_hot_levels
 from parcelval.operators.profile import column_profile, correlation_pairs, dominant_value
 from parcelval.plans import profile_jobs as P
 from tests.oracle import assert_same_rows, duckdb_result
@@ -61,3 +62,19 @@ def test_dominant_value_cases(spark):
     assert run([]) is None
     assert run([1.0, 100.0, 3.0]) == 2.0
     assert run([1.0, 1.0, 1.0, 1.0, 50.0, 100.0]) == 1.0
+
+
+def test_report_names_every_column_type(spark, sf0001):
+    rows = P.profile_property_tables(spark, sf0001).where("metric = 'data_type'").collect()
+    types = {r["item"]: r["text"] for r in rows}
+    assert len(rows) == len(types) and all(r["value"] is None for r in rows)
+    assert types["parcelid"] == "bigint" and types["logerror"] == "double" and types["hashottuborspa"] == "string"
+
+
+def test_one_hot_takes_any_number_of_levels(spark):
+    levels = one_hot_levels(spark.range(1_200).selectExpr("CAST(id AS DOUBLE) AS code"), ["code"])
+    assert levels == {"code": [float(i) for i in range(1_200)]}
+    df = spark.createDataFrame([(1.0,), (2.0,), (None,)], "code double")
+    encoded, names = one_hot(df, one_hot_levels(df, ["code"]))
+    assert names == ["code_1", "code_2", "code_nan"]
+    assert sorted(tuple(r) for r in encoded.collect()) == [(0.0, 0.0, 1.0), (0.0, 1.0, 0.0), (1.0, 0.0, 0.0)]
