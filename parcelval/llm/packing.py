@@ -8,8 +8,9 @@ none needs padding; a batch is filled from one bucket.
 
 from __future__ import annotations
 
-import re
+import json
 from collections.abc import Iterator
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,9 +20,8 @@ from parcelval.session import cut_lineage
 
 LONGEST = 1024
 END_OF_TEXT = 0
-CACHED_CHUNKS = 400_000
-# Byte-level BPE splits a text into words before it merges; a single space always opens a new word.
-WORD_START = re.compile(r"(?<=\S)(?= \S)")
+# How byte-level vocabularies of this family split a text into words before they merge.
+WORDS = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
 
 def piece_lengths(tokens: int, longest: int = LONGEST) -> list[int]:
@@ -30,28 +30,53 @@ def piece_lengths(tokens: int, longest: int = LONGEST) -> list[int]:
     return [longest] * whole + [1 << bit for bit in range(longest.bit_length() - 2, -1, -1) if rest >> bit & 1]
 
 
-class ChunkEncoder:
-    """Encodes texts word by word, remembering the ids of words seen before."""
+def byte_letters() -> dict[str, int]:
+    """The letters that byte-level vocabularies write for the 256 bytes."""
+    plain = [b for b in range(256) if 33 <= b <= 126 or b >= 161 and b != 173]
+    others = (b for b in range(256) if b not in plain)
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+def load_encoding(model: bytes):
+    """A ``tiktoken`` encoding that gives the ids of a byte-level ``tokenizers`` JSON file.
+
+    Both libraries agree where merges are ranked by id, words are split alike
+    and texts aren't normalised; anything else is an error.
+    """
+    import tiktoken
+
+    parsed = json.loads(model)
+    vocabulary, merges = parsed["model"]["vocab"], parsed["model"]["merges"]
+    merged = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in merges]
+    splitter = parsed["pre_tokenizer"] or {}
+    if (merged != sorted(merged) or parsed["normalizer"] or splitter.get("type") != "ByteLevel"
+            or splitter.get("add_prefix_space") or not splitter.get("use_regex", True)):
+        raise ValueError("not a byte-level vocabulary with merges ranked by id")
+    special = {token["content"]: token["id"] for token in parsed["added_tokens"]}
+    letters = byte_letters()
+    ranks = {bytes(map(letters.__getitem__, piece)): i for piece, i in vocabulary.items() if piece not in special}
+    return tiktoken.Encoding("documents", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
+
+
+class TextEncoder:
+    """Encodes whole texts to little-endian unsigned 32-bit ids, as ``tokenizers`` does but faster."""
 
     def __init__(self, model: bytes):
-        from tokenizers import Tokenizer
+        self.model = model
+        self.encoding = load_encoding(model)
 
-        self.tokenizer = Tokenizer.from_buffer(model)
-        self.known: dict[str, bytes] = {}
+    @cached_property
+    def tokenizer(self):
+        from tokenizers import Tokenizer
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit integers."""
-        import numpy as np
+        return Tokenizer.from_buffer(self.model)
 
-        chunked = [WORD_START.split(text) for text in texts]
-        if len(self.known) > CACHED_CHUNKS:
-            self.known.clear()
-        new = list({chunk for chunks in chunked for chunk in chunks if chunk not in self.known})
-        for start in range(0, len(new), 10_000):
-            some = new[start:start + 10_000]
-            for chunk, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[chunk] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, chunks)) for chunks in chunked]
+    def encode(self, text: str) -> bytes:
+        try:
+            return self.encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+        except ValueError:
+            # About a million whitespace characters in a row are too many for its word pattern.
+            return b"".join(i.to_bytes(4, "little") for i in self.tokenizer.encode(text, add_special_tokens=False).ids)
 
 
 def cut_documents(docs: DataFrame, model: bytes, id_col: str = "doc_id", text: str = "text",
@@ -67,14 +92,14 @@ def cut_documents(docs: DataFrame, model: bytes, id_col: str = "doc_id", text: s
         raise ValueError("the longest piece must be a power of two")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(model)
+        encoder = TextEncoder(model)
         end = END_OF_TEXT.to_bytes(4, "little")
         for rows in batches:
             for at in range(0, rows.num_rows, 500):
                 some = rows.slice(at, 500)
                 row, starts, lengths, totals, ids = [], [], [], [], []
-                for i, encoded in enumerate(encoder.encode([t or "" for t in some.column(1).to_pylist()])):
-                    encoded += end
+                for i, body in enumerate(some.column(1).to_pylist()):
+                    encoded = encoder.encode(body or "") + end
                     start = 0
                     for length in piece_lengths(len(encoded) // 4, longest):
                         row.append(i)

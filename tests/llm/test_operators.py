@@ -6,8 +6,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from parcelval.llm import (
     curriculum,
@@ -152,8 +154,6 @@ def test_bad_host_loses_all_documents(spark):
 
 
 def test_packing_round_trip(docs, texts):
-    from tokenizers import Tokenizer
-
     whole = Tokenizer.from_buffer(model("byte_bpe_50k.json"))
     pieces = {}
     for r in packing.bucket_by_length(packing.cut_documents(docs, model("byte_bpe_50k.json"))).collect():
@@ -164,6 +164,18 @@ def test_packing_round_trip(docs, texts):
         assert b"".join(ids for _, ids in sorted(pieces[i])) == b"".join(n.to_bytes(4, "little") for n in ids)
 
 
+def test_text_encoder_agrees_with_tokenizers():
+    """Every code point, special strings and long runs, made up for this test."""
+    file = model("byte_bpe_50k.json")
+    encoder, exact = packing.TextEncoder(file), Tokenizer.from_buffer(file)
+    points = [chr(i) for i in range(0x110000) if not 0xD800 <= i < 0xE000]
+    texts = ["".join(f"a{x}1 {x}b" for x in points[i:i + 1000]) for i in range(0, len(points), 1000)]
+    texts += ["", "x <|endoftext|> y<|endoftext|>  ", "it's  we'll\n\n  'tis ", "a" * 100_000, " " * 1_500_000 + "a"]
+    for text in texts:
+        ids = exact.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids
+
+
 def test_token_counts(docs, texts):
     from sentencepiece import SentencePieceProcessor
 
