@@ -81,8 +81,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text: str = "te
     id. Rows that share an id count as one document; rows without an id are
     left as they are. Columns of ``docs`` named like the added ones are replaced.
     """
-    lines = F.split(F.coalesce(F.col(text), F.lit("")), "\n", -1)
-    keys = F.transform(F.filter(F.transform(lines, line_key), lambda k: F.char_length(k) >= shortest), key_hash)
+    split = lambda body: F.split(F.coalesce(body, F.lit("")), "\n", -1)
+    keys = F.transform(F.filter(F.transform(split(F.col(text)), line_key), lambda k: F.char_length(k) >= shortest), key_hash)
     found = cut_lineage(docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.explode(
         F.array_distinct(keys)).alias("line")).distinct())
     runs = LineRuns()
@@ -91,7 +91,9 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text: str = "te
     repeated = cut_lineage(runs.merged().where(F.col("documents") >= fewest).select("line", "last_id"))
     drops = cut_lineage(found.join(repeated, "line").where("id != last_id")
                         .groupBy("id").agg(F.collect_list("line").alias("drops")))
-    rows = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("id"), lines.alias("lines")).join(drops, "id", "left")
+    # The drops grow with the corpus, so they are merged in at every size; texts travel once, not yet split.
+    rows = (docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("id")).join(drops.hint("merge"), "id", "left")
+            .withColumn("lines", split(F.col("doc")[text])))
     stay = F.when(F.col("drops").isNull(), F.col("lines")).otherwise(F.filter("lines", lambda line: ~(
         (F.char_length(line) >= shortest) & F.array_contains("drops", key_hash(line_key(line))))))
     kept = rows.withColumn("stay", stay)
