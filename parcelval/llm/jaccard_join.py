@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,6 +65,8 @@ def _blob(key: int, tokens: np.ndarray, owners: np.ndarray, nodes: np.ndarray) -
 def _deal(bits: int):
     """Cut texts into shingles and send these to the task of their hash range."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # No two slices share a salt: of a text in both, only the entry of one would be kept.
+        salt = 1 + (TaskContext.get().partitionId() << 20)
         for rows in batches:
             for at in range(0, rows.num_rows, SLICE_TEXTS):
                 sets = {_node(s): s for s in shingle_sets(rows.column(0).slice(at, SLICE_TEXTS).to_pylist()) if len(s)}
@@ -79,7 +82,6 @@ def _deal(bits: int):
                 crowded[order] = np.repeat(counts >= CROWD, counts)
                 marks = tokens[order][edges[:-1][counts >= CROWD]]
                 ranges = (tokens >> np.uint64(40)).astype(np.uint16)
-                salt = 1 + int(nodes[0] & 0xFFFFFFFF)
                 out = []
                 for r in range(1 << bits):
                     here = ranges == r
@@ -91,6 +93,7 @@ def _deal(bits: int):
                         own = marks[(marks >> np.uint64(40)) == r]
                         # Two owners of no text make the token count as crowded wherever else it occurs.
                         out.append(_blob(r, own, np.zeros(len(own), np.int64), np.array([0])))
+                salt += 1
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(column, kind) for column, kind in zip(zip(*out), DEALT_TYPES)], names=DEALT)
     return run

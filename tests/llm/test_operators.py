@@ -121,6 +121,23 @@ def test_similar_groups(docs, texts):
     assert [got[i]["n_shingles"] for i in range(len(texts))] == list(map(len, sets))
 
 
+def test_crowded_shingles_of_a_text_in_two_slices(spark):
+    """Each slice crowds another passage of the text that both begin with; none may be lost, whatever arrives first."""
+    rng = random.Random(7)
+    passages = [sentence(rng, 60, 10**6) for _ in range(2)]
+    both = " ".join(passages)
+    rows = [(t,) for passage in passages for t in [both, *(f"{passage} {sentence(rng, 5, 10**6)}" for _ in range(40))]]
+    slices = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2), "body string")
+    dealt = slices.mapInArrow(jaccard_join._deal(2), "range long, low binary, high binary, sizes binary, nodes binary").toArrow()
+    want = jaccard_join.shingle_sets([both])[0]
+    node, held = jaccard_join._node(want), set()
+    for key in set(dealt["range"].to_pylist()):
+        blobs = [i for i, k in enumerate(dealt["range"].to_pylist()) if k == key]
+        found = jaccard_join._find_shared(2)(dealt.take(blobs[::-1] if key >> 2 else blobs)).to_pylist()
+        held |= {x["token"] for r in found if r["node"] == node for x in r["items"]}
+    assert len(held) >= 2 * 56 and len(want) == 116
+
+
 def test_mix_meets_its_targets(docs):
     sized = docs.select("doc_id", "source", curriculum.word_count(F.col("text")).alias("size"))
     rows = curriculum.schedule(sized).collect()
