@@ -19,13 +19,23 @@ OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 MALE = ("Mr", "Mister", "Herr", "Monsieur", "Señor", "Sr", "господин")
 FEMALE = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Señora", "Sra", "госпожа")
 TITLES = "|".join(sorted(MALE + FEMALE, key=len, reverse=True))
+# What can stand before or between name words and isn't a name itself.
+PARTICLES = "von|van|zu|zum|zur|der|den|dem|de|del|della|di|da|do|dos|du|la|le|el|al|bin|ibn|ter|ten"
+DEGREES = "Dr|Prof|St"
+# A capitalised word with inner capitals, apostrophes and hyphens, but without an English 's or 'll at its end.
+NAME_WORD = (rf"(?!(?:{TITLES})(?!\p{{L}}))(?:\p{{L}}['’])?\p{{Lu}}[\p{{L}}\p{{M}}]+"
+             r"(?:['’-](?!(?:s|d|ll|re|ve)(?!\p{L}))\p{L}[\p{L}\p{M}]*)*")
+NAME = rf"(?:\p{{Lu}}(?:\. ?| )|(?:{DEGREES})\.? |(?:{PARTICLES}) )*{NAME_WORD}"
 PATTERNS = {
     "email": r"[\p{L}\p{N}._%+-]*[\p{L}\p{N}]@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
     "phone": r"(?<![\p{L}\p{N}+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}" + END,
     "address": EDGE + rf"{OCTET}(?:\.{OCTET}){{3}}" + r"(?![\p{L}\p{N}]|\.\d)",
     "card": EDGE + r"\d{4}(?:[ -]?\d{4}){3}" + END,
     "secret": EDGE + r"(?=[0-9A-Fa-f]*\d)[0-9A-Fa-f]{32,64}" + END,
-    "person": EDGE + rf"(?:{TITLES})\.? \p{{Lu}}\p{{Ll}}+" + END,
+    "person": EDGE + rf"(?:{TITLES})\.? {NAME}(?: {NAME})*" + END,
+    # Without a country code: three, three and four digits, or a leading zero and no date.
+    "national": (r"(?<![\p{L}\p{N}+])(?:(?:[18][ .-]?)?(?:\(\d{3}\)[ .-]?\d{3}[ .-]?|\d{3}[ .-]\d{3}[ .-])\d{2}[ .-]?\d{2}"
+                 r"|(?<!\d[./-])(?!\d\d[./-]\d\d[./-](?:\d{4}|\d\d(?![./-]?\d)))\(?0(?=\d)(?:[ ()./-]{0,2}\d){8,14})") + END,
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 # Syllables that names are built from, and the endings of men's and women's names, per script.
@@ -60,40 +70,53 @@ def _respell(value: Column, digest: Column) -> Column:
     return F.array_join(F.transform(F.split(value, ""), other), "")
 
 
-def _name(entity: Column, digest: Column, syllables_used: int) -> Column:
-    """The entity's title with a new name of the same gender and script."""
-    parts = F.regexp_extract(entity, r"^(.*? )(.*)$", 1)
+def _name(entity: Column, key: str, attempt: int) -> Column:
+    """The entity's title with new names of the same gender and script.
+
+    Every name word is replaced by itself, so a surname reads the same with and
+    without a first name. Initials stay initials; particles and degrees stay.
+    """
     female = F.regexp_extract(entity, r"^([^. ]+)", 1).isin(*FEMALE)
 
-    def built(script: str) -> Column:
+    def built(digest: Column, script: str) -> Column:
         syllables = F.array(*map(F.lit, SYLLABLES[script]))
-        body = [F.element_at(syllables, F.pmod(_nibble(digest, F.lit(i)), F.lit(16)) + 1) for i in range(syllables_used)]
+        body = [F.element_at(syllables, F.pmod(_nibble(digest, F.lit(i)), F.lit(16)) + 1) for i in range(4 + attempt)]
         man, woman = ENDINGS[script]
-        return F.initcap(F.concat(*body, F.when(female, woman).otherwise(man)))
+        return F.concat(*body, F.when(female, woman).otherwise(man))
+
+    def other(piece: Column) -> Column:
+        word = F.regexp_extract(piece, r"^([\p{L}\p{M}]*)", 1)
+        digest = F.sha2(F.concat_ws("\x00", F.lit(key), F.lit(str(attempt)), F.lower(word)), 256)
+        new = F.when(word.rlike(r"\p{IsCyrillic}"), built(digest, "cyrillic")).otherwise(built(digest, "latin"))
+        new = F.when(F.char_length(word) == 1, F.substring(new, 1, 1)).otherwise(new)
+        cased = F.when(word == F.upper(word), F.upper(new)).when(word == F.lower(word), new).otherwise(F.initcap(new))
+        stays = piece.rlike(rf"^(?:\P{{L}}*|(?:{PARTICLES}) |(?:{DEGREES})[. ]|[dl]['’])$")
+        return F.when(stays, piece).otherwise(F.concat(cased, F.substr(piece, F.char_length(word) + 1)))
 
-    return F.concat(parts, F.when(entity.rlike(r"\p{IsCyrillic}\p{Ll}*$"), built("cyrillic")).otherwise(built("latin")))
+    pieces = F.split(F.regexp_extract(entity, r"^.*? (.*)$", 1), r"(?<=[ .'’-])")
+    return F.concat(F.regexp_extract(entity, r"^(.*? )", 1), F.array_join(F.transform(pieces, other), ""))
 
 
 def surrogate(entity: Column, key: str, attempt: int = 0) -> Column:
     """The replacement of an entity: same kind, length, letter case and punctuation.
 
-    Mail addresses keep their last label, phone numbers their country code,
+    Mail addresses keep their last label, phone numbers their country code or leading zero,
     network addresses stay within range and names keep title, gender and script.
     Names grow by a syllable with every attempt, so there are always new ones.
     """
     digest = F.sha2(F.concat_ws("\x00", F.lit(key), F.lit(str(attempt)), F.lower(entity)), 256)
     kind = kind_of(entity)
-    head = F.regexp_extract(entity, r"^(\+\d{1,3})", 1)
+    head = F.regexp_extract(entity, r"^(\+\d{1,3}|\(?0|[18](?=\D))", 1)
     tail = F.regexp_extract(entity, r"(\.\p{L}+)$", 1)
     other_hex = F.substr(digest, F.lit(1), F.char_length(entity))
     octets = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (
         F.pmod(_nibble(digest, i), F.lit(254)) + 1).cast("string")), ".")
-    return (F.when(kind == "phone", F.concat(head, _respell(F.substr(entity, F.char_length(head) + 1), digest)))
+    return (F.when(kind.isin("phone", "national"), F.concat(head, _respell(F.substr(entity, F.char_length(head) + 1), digest)))
             .when(kind == "email", F.concat(_respell(F.substr(entity, F.lit(1), F.char_length(entity) - F.char_length(
                 tail)), digest), tail))
             .when(kind == "address", octets)
             .when(kind == "secret", F.when(F.upper(entity) == entity, F.upper(other_hex)).otherwise(other_hex))
-            .when(kind == "person", _name(entity, digest, 4 + attempt))
+            .when(kind == "person", _name(entity, key, attempt))
             .otherwise(_respell(entity, digest)))
 
 

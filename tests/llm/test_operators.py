@@ -229,6 +229,29 @@ def test_surrogates_keep_form_and_identity(spark):
     assert [got[i]["n_replaced"] for i in range(1, 7)] == [4, 1, 2, 0, 0, 0]
 
 
+def test_whole_names_and_national_numbers_are_replaced(spark):
+    # All names and numbers here are made up for the test.
+    names = ["Mr John Smith", "Mr Smith", "Mrs. Mary O'Brien", "Mr McDonald", "Frau Anna-Lena von der Muster", "Herr Dr. Jean-luc d'Arbo",
+             "Ms J. R. Muster", "господин Иван Примеров"]
+    numbers = ["(555) 123-4567", "555-123-4567", "1-555-123-4567", "030 1234567", "(0171) 555 77 13", "01.23.45.67.89", "8 (495) 123-45-67"]
+    plain = ["on 01.02.2024 12:30", "0.123456789 of 1 000 000", "2024-01-15", "ISBN 978-3-16-148410-0", "01/02/24 03/04/24"]
+    rows = [(i, f"so {t}'s and {t}.") for i, t in enumerate(names)] + [(100 + i, f"call {t}, now") for i, t in enumerate(numbers)]
+    rows += [(200 + i, t) for i, t in enumerate(plain)] + [(300, "Mr Smith Mrs Muster")]
+    got = {r["doc_id"]: r for r in surrogates.replace_entities(spark.createDataFrame(rows, "doc_id long, text string"), "k").collect()}
+    for i, name in enumerate(names):
+        first, again = re.fullmatch(r"so (.*)'s and (.*)\.", got[i]["text"]).groups()
+        assert first == again and got[i]["n_replaced"] == 2
+        old = {w for w in re.findall(r"\w{3,}", name)[1:] if w not in ("von", "der")}
+        assert not old & set(re.findall(r"\w+", first)), first
+        assert re.sub(r"\w+", "w", first) == re.sub(r"\w+", "w", name)
+    assert got[0]["text"].split("'")[0].split()[-1] == got[1]["text"].split("'")[0].split()[-1]
+    for i, number in enumerate(numbers):
+        new = got[100 + i]["text"][5:-5]
+        assert got[100 + i]["n_replaced"] == 1 and new != number and re.sub(r"\d", "9", new) == re.sub(r"\d", "9", number)
+    assert [got[200 + i]["text"] for i in range(len(plain))] == plain
+    assert got[300]["n_replaced"] == 2
+
+
 def test_colliding_surrogates_are_drawn_again(spark):
     # Made-up names; a first draw has 65,536 names to choose from, so some of 3,000 collide.
     found = spark.range(3000).select(F.concat(F.lit("Frau A"), F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")).alias("entity"))
