@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 BATCH_BYTES = 1 << 20
 PART_CHARS = 20_000
-SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
+# The model reads ▁ as a space too.
+SAFE_CUT = re.compile(r"(?<=[^\s▁]) (?=[^\s▁])")
 
 
 def safe_parts(text: str, size: int = PART_CHARS) -> list[str]:

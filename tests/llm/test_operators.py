@@ -201,6 +201,16 @@ def test_token_counts(docs, texts):
     assert [got[i] for i in range(len(texts))] == [len(whole.encode(t or "")) for t in texts]
 
 
+@pytest.mark.parametrize("end", ["a▁ 1 b", "a ▁1 b", "a▁ ▁the b"])
+def test_no_cut_beside_the_sign_read_as_a_space(end):
+    from sentencepiece import SentencePieceProcessor
+
+    whole = SentencePieceProcessor(model_proto=model("piece_bpe_32k.model"))
+    text = "w " * (token_counts.PART_CHARS // 2) + end
+    parts = token_counts.safe_parts(text)
+    assert len(parts) == 2 and sum(map(len, whole.encode(parts))) == len(whole.encode(text))
+
+
 def test_repeated_lines_stay_once(docs, texts):
     def key(line):
         return line.strip(" \t\n\x0b\f\r").translate({c: c + 32 for c in range(65, 91)})
