@@ -55,9 +55,21 @@ def directory(entries: DataFrame, capacity: int = BUCKET_CAPACITY, bits: int = 6
             depth)
 
 
+def find_buckets(rows: DataFrame, slots: DataFrame, depth: int, bits: int = 64) -> DataFrame:
+    """``rows`` with the ``local_depth`` and ``bucket`` that the directory names for their ``key``."""
+    return (rows.withColumn("prefix", _prefix(F.col("key"), depth, bits)).join(F.broadcast(slots), "prefix").drop("prefix")
+            .withColumn("bucket", _prefix(F.col("key"), F.col("local_depth"), bits)))
+
+
 def build_index(docs: DataFrame, id_col: str = "doc_id", text: str = "text", capacity: int = BUCKET_CAPACITY,
                 bits: int = 64) -> DataFrame:
-    """Write the index of the distinct texts of ``docs`` and return it.
+    """The index alone, as ``index_and_directory`` writes it."""
+    return index_and_directory(docs, id_col, text, capacity, bits)[0]
+
+
+def index_and_directory(docs: DataFrame, id_col: str = "doc_id", text: str = "text", capacity: int = BUCKET_CAPACITY,
+                        bits: int = 64) -> tuple[DataFrame, DataFrame, int]:
+    """Write the index of the distinct texts of ``docs``; returns it with its directory and the directory's depth.
 
     One row per distinct text: ``bucket`` and ``local_depth``, ``key``,
     ``chain`` (position among the texts with that key), ``chained`` (how many
@@ -76,11 +88,10 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text: str = "text", cap
     }).withColumn("chain_text", F.when(F.col("chained") > 1, F.col("body"))).drop("body")
     entries = cut_lineage(chains)
     slots, depth = directory(entries, capacity, bits)
-    placed = (entries.withColumn("prefix", _prefix(F.col("key"), depth, bits))
-              .join(slots, "prefix")
-              .withColumn("bucket", _prefix(F.col("key"), F.col("local_depth"), bits)))
-    return cut_lineage(placed.drop("prefix").repartitionByRange("local_depth", "bucket", "key")
-                       .sortWithinPartitions("local_depth", "bucket", "key", "chain"))
+    slots = cut_lineage(slots)
+    placed = find_buckets(entries, slots, depth, bits)
+    return cut_lineage(placed.repartitionByRange("local_depth", "bucket", "key")
+                       .sortWithinPartitions("local_depth", "bucket", "key", "chain")), slots, depth
 
 
 def match_copies(docs: DataFrame, id_col: str = "doc_id", text: str = "text", capacity: int = BUCKET_CAPACITY,
@@ -88,18 +99,19 @@ def match_copies(docs: DataFrame, id_col: str = "doc_id", text: str = "text", ca
     """Every row's id with its group of equal texts.
 
     Returns the id, ``keep_id`` (largest id of the group), ``group_size``,
-    ``kept`` and ``text_sha256``. Where every text under a key has the same
-    bytes, rows find their entry by key alone; rows of a chain compare bytes.
+    ``kept`` and ``text_sha256``. The directory names a row's bucket, and the key
+    its entry there; only rows of a chain compare bytes.
     Rows that repeat an id are all marked kept when that id is.
     """
-    index = build_index(docs, id_col, text, capacity, bits)
+    index, slots, depth = index_and_directory(docs, id_col, text, capacity, bits)
     body = F.coalesce(F.col(text), F.lit(""))
-    rows = docs.select(F.col(id_col), hash_key(body, bits).alias("key"), body.alias("body"))
+    rows = find_buckets(docs.select(F.col(id_col), hash_key(body, bits).alias("key"), body.alias("body")), slots, depth, bits)
+    place = ["local_depth", "bucket", "key"]
     found = ["keep_id", "group_size", "text_sha256"]
-    matched = rows.drop("body").join(index.where("chained = 1").select("key", *found), "key").drop("key")
-    chains = index.where("chained > 1").select("key", F.col("chain_text").alias("body"), *found)
+    matched = rows.drop("body").join(index.where("chained = 1").select(*place, *found), place).drop(*place)
+    chains = index.where("chained > 1").select(*place, F.col("chain_text").alias("body"), *found)
     if not chains.isEmpty():
-        matched = matched.unionByName(rows.join(chains, ["key", "body"]).drop("key", "body"))
+        matched = matched.unionByName(rows.join(chains, [*place, "body"]).drop(*place, "body"))
     return matched.select(id_col, "keep_id", "group_size", F.col(id_col).eqNullSafe(F.col("keep_id")).alias("kept"),
                           "text_sha256")
 
@@ -110,11 +122,13 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text: str = "text", cap
 
     Of rows that agree in id and text, one stays. Null texts count as empty.
     """
-    heads = build_index(docs, id_col, text, capacity, bits).select("key", F.col("keep_id").alias("id"), "chain_text")
+    index, slots, depth = index_and_directory(docs, id_col, text, capacity, bits)
+    heads = index.select("local_depth", "bucket", "key", F.col("keep_id").alias("id"), "chain_text")
     body = F.coalesce(F.col(text), F.lit(""))
-    rows = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("id"), hash_key(body, bits).alias("key"),
-                       body.alias("body")).alias("rows")
-    is_head = ((F.col("rows.key") == F.col("heads.key")) & F.col("rows.id").eqNullSafe(F.col("heads.id"))
+    rows = find_buckets(docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("id"), hash_key(body, bits).alias("key"),
+                                    body.alias("body")), slots, depth, bits).alias("rows")
+    is_head = ((F.col("rows.local_depth") == F.col("heads.local_depth")) & (F.col("rows.bucket") == F.col("heads.bucket"))
+               & (F.col("rows.key") == F.col("heads.key")) & F.col("rows.id").eqNullSafe(F.col("heads.id"))
                & (F.col("chain_text").isNull() | (F.col("body") == F.col("chain_text"))))
     chained = F.when(F.col("chain_text").isNotNull(), F.col("chain_text"))
     kept = rows.join(heads.alias("heads"), is_head).select("doc", "rows.key", "rows.id", chained.alias("chained"))

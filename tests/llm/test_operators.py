@@ -105,6 +105,15 @@ def test_directory_holds_to_its_capacity(docs):
     assert index.groupBy("local_depth", "bucket").count().agg(F.max("count")).first()[0] <= 4
 
 
+def test_rows_find_their_entry_through_the_directory(docs):
+    index, slots, depth = exact_dedup.index_and_directory(docs, capacity=4)
+    keys = docs.select(exact_dedup.hash_key(F.coalesce("text", F.lit(""))).alias("key")).distinct()
+    place = ["local_depth", "bucket", "key"]
+    assert depth > 0 and exact_dedup.find_buckets(keys, slots, depth).select(place).exceptAll(index.select(place)).isEmpty()
+    plan = exact_dedup.match_copies(docs, capacity=4)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Join Inner, .*bucket#\d+L? = bucket#\d+", plan)
+
+
 def test_similar_groups(docs, texts):
     sets = []
     for t in texts:
