@@ -15,7 +15,10 @@ from parcelval.llm import (
     line_dedup,
     packing,
     sharding,
+    source_divergence,
+    streaming_bpe,
     surrogates,
+    token_alignment,
     token_counts,
     toxicity,
 )
@@ -103,3 +106,27 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the near-duplicate component it belongs to."""
     return jaccard_join.similar_groups(documents(spark, folder))
+
+
+def align_tokenizers(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how usual its links are in the corpus."""
+    aligned = token_alignment.align_texts(documents(spark, folder), _tokenizer("byte_bpe_50k.json", tokenizers),
+                                          _tokenizer("piece_bpe_32k.model", tokenizers))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    stored = cut_lineage(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    rated = token_alignment.rate_links(stored, token_alignment.count_links(stored))
+    return rated.select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def audit_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far apart the vocabularies of a language's sources lie, and the terms that mark each source."""
+    return source_divergence.audit(documents(spark, folder)).select("lang", "source", "part", "item", "value", "rank")
+
+
+def round_trip_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document encoded and decoded again, with digests of its ids and of the text that they spell."""
+    model = _tokenizer("byte_bpe_50k.json", tokenizers)
+    decoded = streaming_bpe.decode_tokens(streaming_bpe.encode_texts(documents(spark, folder), model), model)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2("text", 256).alias("decoded_sha256"))
