@@ -12,6 +12,8 @@ from __future__ import annotations
 import datetime as _dt
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -84,13 +86,44 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
+# Lists that collect the tables written by cut_lineage, the innermost one last.
+_collecting: list[list[str]] = []
+
+
+def cut_lineage(df: DataFrame, partition: str | None = None) -> DataFrame:
     """Write ``df`` once as a table in the shared checkpoint folder and read it back.
 
     The result has no lineage, survives the loss of any executor, and, unlike
-    an RDD checkpoint, is computed only once.
+    an RDD checkpoint, is computed only once. With ``partition`` rows of one
+    value of that column lie in one folder.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    if _collecting:
+        _collecting[-1].append(path)
+    writer = df.write.mode("errorifexists")
+    if partition is None:
+        writer.parquet(path)
+        return spark.read.parquet(path)
+    writer.partitionBy(partition).parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(df.columns)
+
+
+@contextmanager
+def collected_tables() -> Iterator[list[str]]:
+    """The paths of the tables that ``cut_lineage`` writes inside the block, outside of inner blocks."""
+    paths: list[str] = []
+    _collecting.append(paths)
+    try:
+        yield paths
+    finally:
+        _collecting.remove(paths)
+
+
+def remove_tables(spark: SparkSession, collected: list[str], needed: DataFrame) -> None:
+    """Delete tables that ``collected_tables`` lists, except those that ``needed`` still reads."""
+    read = needed.inputFiles()
+    for path in [p for p in collected if not any(p in file for file in read)]:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        collected.remove(path)
