@@ -63,7 +63,7 @@ def source_targets(sizes: DataFrame, source: str = "source", weights: tuple[floa
     level = ((F.sum("source_size").over(all_rows) - F.coalesce(F.sum("_cap").over(earlier), F.lit(0.0)))
              / F.sum("weight").over(later))
     rows = rows.withColumn("_level", level).withColumn("_capped", ratio <= F.col("_level"))
-    shared = F.min(F.when(~F.col("_capped"), F.struct(ratio, F.col("_level").alias("level")))).over(all_rows)["level"]
+    shared = F.min(F.when(~F.col("_capped"), F.struct(ratio, F.encode(F.col(source), "UTF-8"), F.col("_level").alias("level")))).over(all_rows)["level"]
     return rows.withColumn("target", F.when(F.col("_capped"), F.col("_cap")).otherwise(
         F.col("weight") * shared)).drop("_turn", "_cap", "_level", "_capped")
 

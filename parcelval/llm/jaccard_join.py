@@ -30,7 +30,9 @@ CROWD = 32
 MOST = 2 ** 31 - 1
 SLICE_TEXTS = 2_000
 GROUP_NODES = 64
-LEADERS = 16
+LEADERS = 2
+# Most leading hash bits that name a range: enough for 10^13 shingles.
+MOST_BITS = 22
 
 
 def _node(tokens: np.ndarray) -> int:
@@ -54,12 +56,17 @@ def fingerprints(docs: DataFrame, id_col: str, text: str) -> DataFrame:
     return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, n_shingles long, node long")
 
 
+def _segments(*keys: np.ndarray) -> np.ndarray:
+    """Where runs of equal keys start in sorted arrays, and where the last one ends."""
+    changed = np.logical_or.reduce([np.diff(key) != 0 for key in keys])
+    return np.flatnonzero(np.concatenate(([True], changed, [True]))) if len(keys[0]) else np.zeros(1, np.int64)
+
+
 def _blob(key: int, tokens: np.ndarray, owners: np.ndarray, nodes: np.ndarray) -> tuple:
     """Tokens of one hash range with their nodes; the range gives a token's leading bits, 40 more are stored."""
-    sizes = np.bincount(owners, minlength=len(nodes)).astype("<u4")
-    held = sizes > 0
+    edges = _segments(owners)
     return (key, tokens.astype("<u4").tobytes(), (tokens >> np.uint64(32)).astype(np.uint8).tobytes(),
-            sizes[held].tobytes(), nodes[held].astype("<i8").tobytes())
+            np.diff(edges).astype("<u4").tobytes(), nodes[owners[edges[:-1]]].astype("<i8").tobytes())
 
 
 def _deal(bits: int):
@@ -76,23 +83,21 @@ def _deal(bits: int):
                 tokens = np.concatenate(list(sets.values())) >> np.uint64(24 - bits)
                 owners = np.repeat(np.arange(len(sets)), [len(s) for s in sets.values()])
                 order = np.argsort(tokens, kind="stable")
-                edges = np.flatnonzero(np.concatenate(([True], np.diff(tokens[order]) > 0, [True])))
-                counts = np.diff(edges)
-                crowded = np.zeros(len(tokens), bool)
-                crowded[order] = np.repeat(counts >= CROWD, counts)
-                marks = tokens[order][edges[:-1][counts >= CROWD]]
-                ranges = (tokens >> np.uint64(40)).astype(np.uint16)
-                out = []
-                for r in range(1 << bits):
-                    here = ranges == r
-                    plain, direct = here & ~crowded, here & crowded
-                    if plain.any():
-                        out.append(_blob(r, tokens[plain], owners[plain], nodes))
-                    if direct.any():
-                        out.append(_blob((salt << bits) + r, tokens[direct], owners[direct], nodes))
-                        own = marks[(marks >> np.uint64(40)) == r]
-                        # Two owners of no text make the token count as crowded wherever else it occurs.
-                        out.append(_blob(r, own, np.zeros(len(own), np.int64), np.array([0])))
+                tokens, owners = tokens[order], owners[order]
+                edges = _segments(tokens)
+                crowds = np.diff(edges) >= CROWD
+                marks = tokens[edges[:-1][crowds]]
+                crowded = np.repeat(crowds, np.diff(edges))
+                ranges = (tokens >> np.uint64(40)).astype(np.int64)
+                order = np.lexsort((owners, crowded, ranges))
+                tokens, owners, crowded, ranges = tokens[order], owners[order], crowded[order], ranges[order]
+                edges = _segments(ranges, crowded)
+                out = [_blob(((salt << bits) if crowded[i] else 0) + int(ranges[i]), tokens[i:k], owners[i:k], nodes)
+                       for i, k in zip(edges[:-1], edges[1:])]
+                # A holder that is no text makes the token count as crowded wherever else it occurs.
+                edges = _segments(marks >> np.uint64(40))
+                out += [_blob(int(marks[i] >> np.uint64(40)), marks[i:k], np.zeros(k - i, np.int64), np.array([0]))
+                        for i, k in zip(edges[:-1], edges[1:])]
                 salt += 1
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(column, kind) for column, kind in zip(zip(*out), DEALT_TYPES)], names=DEALT)
@@ -101,10 +106,12 @@ def _deal(bits: int):
 
 DEALT = ["range", "low", "high", "sizes", "nodes"]
 DEALT_TYPES = [pa.int64(), *[pa.binary()] * 4]
+SHARED = ["bucket", "nodes", "tokens", "holders"]
+SHARED_TYPES = [pa.int64(), *[pa.binary()] * 3]
 
 
 def _find_shared(bits: int):
-    """Of one range, every node's shingles that other nodes hold too, with the number of holders."""
+    """Of one range, the shingles that several nodes hold, with the number of holders, packed by buckets of nodes."""
     def run(table: pa.Table) -> pa.Table:
         columns = [b"".join(table.column(name).to_pylist()) for name in DEALT[1:]]
         low, high = np.frombuffer(columns[0], "<u4"), np.frombuffer(columns[1], np.uint8)
@@ -121,22 +128,35 @@ def _find_shared(bits: int):
         else:
             order = np.argsort(tokens, kind="stable")
             tokens, owners = tokens[order], owners[order]
-            starts = np.flatnonzero(np.concatenate(([True], np.diff(tokens) > 0)))[:len(tokens)]
-            counts = np.diff(np.concatenate((starts, [len(tokens)])))
-            marked = np.logical_or.reduceat(owners == 0, starts) if len(starts) else np.zeros(0, bool)
-            holders = np.repeat(np.where(marked, MOST, counts), counts)
+            edges = _segments(tokens)
+            marked = np.logical_or.reduceat(owners == 0, edges[:-1]) if len(tokens) else np.zeros(0, bool)
+            holders = np.repeat(np.where(marked, MOST, np.diff(edges)), np.diff(edges))
             shared = (holders > 1) & (owners != 0)
             tokens, owners, holders = tokens[shared], owners[shared], holders[shared]
-        order = np.argsort(owners, kind="stable")
-        tokens, owners, holders = tokens[order], owners[order], holders[order]
-        starts = np.flatnonzero(np.concatenate(([True], np.diff(owners) != 0)))[:len(owners)]
-        offsets = pa.array(np.concatenate((starts, [len(owners)])).astype(np.int32))
-        items = pa.StructArray.from_arrays([pa.array(holders.astype(np.int32)), pa.array(tokens)], names=["holders", "token"])
-        return pa.table({"node": pa.array(owners[starts], pa.int64()),
-                         "items": pa.ListArray.from_arrays(offsets, items)})
+        buckets = owners & ((1 << bits) - 1)
+        order = np.argsort(buckets, kind="stable")
+        tokens, owners, holders, buckets = tokens[order], owners[order], holders[order], buckets[order]
+        edges = _segments(buckets)
+        packed = [(int(buckets[i]), owners[i:k].astype("<i8").tobytes(), tokens[i:k].astype("<i8").tobytes(),
+                   holders[i:k].astype("<i4").tobytes()) for i, k in zip(edges[:-1], edges[1:])]
+        return pa.table([pa.array([row[i] for row in packed], kind) for i, kind in enumerate(SHARED_TYPES)], names=SHARED)
     return run
 
 
+def _gather(table: pa.Table) -> pa.Table:
+    """Every node of one bucket with its shared shingles from all ranges, rarest first."""
+    nodes, tokens, holders = (np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+                              for name, kind in zip(SHARED[1:], ("<i8", "<i8", "<i4")))
+    order = np.lexsort((tokens, holders, nodes))
+    nodes, tokens = nodes[order], tokens[order]
+    # A text in several slices has its crowded shingles once from each.
+    once = _segments(nodes, tokens)[:-1]
+    nodes, tokens = nodes[once], tokens[once]
+    edges = _segments(nodes)
+    return pa.table({"node": pa.array(nodes[edges[:-1]], pa.int64()),
+                     "tokens": pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(tokens, pa.int64()))})
+
+
 def joinable(docs: DataFrame, sizes: DataFrame, text: str) -> DataFrame:
     """The nodes that can have a partner: ``node``, ``n``, ``tokens`` (shared ones, rarest first) and ``prefix``.
 
@@ -145,16 +165,14 @@ def joinable(docs: DataFrame, sizes: DataFrame, text: str) -> DataFrame:
     first common one lies in both prefixes. Unshared shingles are the rarest.
     """
     total = sizes.agg(F.sum("n")).first()[0] or 0
-    bits = min(16, max(2, math.ceil(math.log2(max(1, total) / RANGE_TOKENS))))
+    bits = min(MOST_BITS, max(2, math.ceil(math.log2(max(1, total) / RANGE_TOKENS))))
     dealt = docs.select(F.col(text).cast("string").alias("body")).mapInArrow(
         _deal(bits), "range long, low binary, high binary, sizes binary, nodes binary")
-    shared = dealt.groupBy("range").applyInArrow(_find_shared(bits), "node long, items array<struct<holders:int,token:long>>")
-    once = lambda items: F.filter(items, lambda x, i: (i == 0) | (F.get(items, i - 1)["token"] != x["token"]))
-    gathered = (shared.groupBy("node").agg(F.sort_array(F.flatten(F.collect_list("items"))).alias("items"))
-                .withColumn("items", F.transform(F.array("items"), once)[0]).join(sizes, "node"))
-    spare = F.floor(F.col("n") * (100 - THRESHOLD_PERCENT) / 100) - (F.col("n") - F.size("items"))
+    shared = dealt.groupBy("range").applyInArrow(_find_shared(bits), "bucket long, nodes binary, tokens binary, holders binary")
+    gathered = shared.groupBy("bucket").applyInArrow(_gather, "node long, tokens array<long>").join(sizes, "node")
+    spare = F.floor(F.col("n") * (100 - THRESHOLD_PERCENT) / 100) - (F.col("n") - F.size("tokens"))
     return (gathered.withColumn("spare", spare.cast("int")).where("spare >= 0")
-            .select("node", "n", F.col("items")["token"].alias("tokens"), (F.col("spare") + 1).alias("prefix")))
+            .select("node", "n", "tokens", (F.col("spare") + 1).alias("prefix")))
 
 
 def _similar(a: Column, b: Column, n_a: Column, n_b: Column) -> Column:
@@ -190,16 +208,17 @@ def components(links: DataFrame) -> DataFrame:
 def follow_leaders(entries: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Links found by comparing nodes with leaders, and the parts they make.
 
-    ``entries`` has a row per node and prefix shingle. In every round each
-    shingle names one of its holders as leader, and a node is compared with the
-    ``LEADERS`` that most of its shingles name among those it isn't connected
+    ``entries`` has a row per node and prefix shingle. In every round all nodes
+    draw a number and each shingle names the holder with the lowest as leader,
+    so the shingles of near copies name the same one. A node is compared with
+    the ``LEADERS`` that most of its shingles name among those it isn't connected
     with. Rounds end once fewer than a tenth of the nodes asked find a link.
     """
     links, parts, turn = None, None, 0
     while True:
         placed = entries if parts is None else entries.join(parts, "node", "left")
         placed = placed.withColumn("part", F.col("node") if parts is None else F.coalesce("part", "node"))
-        drawn = F.struct(F.xxhash64("node", "token", F.lit(turn)).alias("draw"), F.col("node").alias("leader"),
+        drawn = F.struct(F.xxhash64("node", F.lit(turn)).alias("draw"), F.col("node").alias("leader"),
                          F.col("part").alias("led"))
         leaders = (placed.groupBy("token").agg(F.min(drawn).alias("first"), F.min("part").alias("low"), F.max("part").alias("high"))
                    .where("low != high").select("token", "first.leader", "first.led"))

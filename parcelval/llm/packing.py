@@ -129,3 +129,13 @@ def bucket_by_length(pieces: DataFrame) -> DataFrame:
     return (written.repartitionByRange("length", "_spread").sortWithinPartitions("length", "_spread")
             .withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
             .drop("_spread"))
+
+
+def store_by_length(pieces: DataFrame) -> DataFrame:
+    """Write the pieces once, each length in its own folder, and read them back as sequences.
+
+    Adds ``sequence_id`` and ``offset`` as ``bucket_by_length`` does, but moves
+    no ids between tasks.
+    """
+    numbered = pieces.withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
+    return cut_lineage(numbered, "length")

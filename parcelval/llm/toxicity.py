@@ -126,25 +126,26 @@ def score(docs: DataFrame, labelled_ids: DataFrame, id_col: str = "doc_id", text
     ``labelled_ids`` holds ids and ``toxic`` (0 or 1) of the documents to learn
     from; ids must be unique there. Bounded samples of disjoint thirds serve
     the lexicon, the trees and the calibration. Null and empty texts are scored
-    like any other. Without both labels to learn from, every score is the share
-    of toxic labels, 0 if there are none.
+    like any other. Where one of the thirds lacks toxic or other documents,
+    every score is the share of toxic labels, 0 if there are none.
     """
-    labels = cut_lineage(labelled_ids.where(F.col("toxic").isNotNull()).select(id_col, F.col("toxic").cast("double").alias("label")))
-    share = labels.agg(F.avg("label")).first()[0] or 0.0
-    if share in (0.0, 1.0):
-        return docs.select(id_col, F.lit(share).alias("score"))
-    sample = _first(labels, 0, LEXICON_ROWS, id_col)
+    known = labelled_ids.where(F.col("toxic").isNotNull()).select(id_col, F.col("toxic").cast("double").alias("label"))
+    labels = cut_lineage(docs.select(id_col).join(known, id_col).dropDuplicates([id_col]))
+    samples = [_first(labels, part, rows, id_col) for part, rows in enumerate((LEXICON_ROWS, TREE_ROWS, CALIBRATION_ROWS))]
+    if any(sample.select("label").distinct().count() < 2 for sample in samples):
+        return docs.select(id_col, F.lit(labels.agg(F.avg("label")).first()[0] or 0.0).alias("score"))
+    sample = samples[0]
     words = docs.select(id_col, text).join(F.broadcast(sample), id_col)
     lexicon = learn_lexicon((r[1], r[2]) for r in words.toLocalIterator())
     measured = cut_lineage(measure(docs, lexicon, id_col, text))
-    fitted_on = _vectors(measured.join(F.broadcast(_first(labels, 1, TREE_ROWS, id_col)), id_col)).cache()
+    fitted_on = _vectors(measured.join(F.broadcast(samples[1]), id_col)).cache()
     trees = GBTClassifier(featuresCol="vector", labelCol="label", maxIter=20, maxDepth=4, stepSize=0.2, seed=7).fit(fitted_on)
     fitted_on.unpersist()
 
     def likelihood(rows: DataFrame) -> DataFrame:
         return trees.transform(_vectors(rows)).withColumn("raw", vector_to_array("probability")[1])
 
-    held = likelihood(measured.join(F.broadcast(_first(labels, 2, CALIBRATION_ROWS, id_col)), id_col))
+    held = likelihood(measured.join(F.broadcast(samples[2]), id_col))
     calibrated = IsotonicRegression(featuresCol="raw", labelCol="label", predictionCol="calibrated").fit(
         held.select("raw", "label"))
     scored = calibrated.transform(likelihood(measured).select(id_col, "raw"))

@@ -7,6 +7,8 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -139,11 +141,14 @@ def test_crowded_shingles_of_a_text_in_two_slices(spark):
     slices = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2), "body string")
     dealt = slices.mapInArrow(jaccard_join._deal(2), "range long, low binary, high binary, sizes binary, nodes binary").toArrow()
     want = jaccard_join.shingle_sets([both])[0]
-    node, held = jaccard_join._node(want), set()
+    node, found = jaccard_join._node(want), []
     for key in set(dealt["range"].to_pylist()):
         blobs = [i for i, k in enumerate(dealt["range"].to_pylist()) if k == key]
-        found = jaccard_join._find_shared(2)(dealt.take(blobs[::-1] if key >> 2 else blobs)).to_pylist()
-        held |= {x["token"] for r in found if r["node"] == node for x in r["items"]}
+        found.append(jaccard_join._find_shared(2)(dealt.take(blobs[::-1] if key >> 2 else blobs)))
+    shared = pa.concat_tables(found)
+    gathered = jaccard_join._gather(shared.filter(pc.equal(shared["bucket"], node & 3))).to_pylist()
+    held = next(r["tokens"] for r in gathered if r["node"] == node)
+    assert len(held) == len(set(held))
     assert len(held) >= 2 * 56 and len(want) == 116
 
 
@@ -160,6 +165,26 @@ def test_mix_meets_its_targets(docs):
     assert curriculum.schedule(sized).exceptAll(curriculum.schedule(sized.repartition(5))).isEmpty()
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_targets_equal_repeated_sharing(spark, seed):
+    """Sizes with ties, made up: the excess of capped sources is shared again until none is above its cap."""
+    rng = random.Random(seed)
+    sizes = [100] * 4 if seed == 0 else [rng.choice([0, 1, 10, 10, 20, 50, 500]) for _ in range(rng.randrange(1, 12))]
+    names = [None if i == len(sizes) - 1 else f"s{i:02}" for i in range(len(sizes))]
+    weights, capped = [(5, 2, 1)[i % 3] for i in range(len(sizes))], set()
+    while True:
+        left = sum(sizes) - sum(3 * sizes[i] for i in capped)
+        level = left / (sum(w for i, w in enumerate(weights) if i not in capped) or 1)
+        want = [3 * n if i in capped else w * level for i, (n, w) in enumerate(zip(sizes, weights))]
+        above = {i for i, n in enumerate(sizes) if want[i] > 3 * n + 1e-9}
+        if not above:
+            break
+        capped |= above
+    got = {r["source"]: r["target"] for r in curriculum.source_targets(
+        spark.createDataFrame(list(zip(names, sizes)), "source string, source_size long")).collect()}
+    assert [got[name] for name in names] == pytest.approx(want)
+
+
 def test_quality_measures(docs, texts):
     got = {r["doc_id"]: r for r in host_rules.judge(host_rules.measure(docs)).collect()}
     for i, t in enumerate(texts):
@@ -287,6 +312,57 @@ def test_toxicity_on_held_out_labels(spark):
     assert sum((a > b) + (a == b) / 2 for a in toxic for b in clean) / (len(toxic) * len(clean)) > 0.9
 
 
+@pytest.mark.parametrize("n", [1, 2, 5, 20])
+def test_toxicity_with_few_labels(docs, n):
+    labels = docs.where(F.col("doc_id") < n).select("doc_id", (F.col("doc_id") == 0).cast("int").alias("toxic"))
+    scores = [r["score"] for r in toxicity.score(docs, labels).collect()]
+    assert len(scores) == docs.count() and all(0 <= s <= 1 for s in scores)
+
+
+def test_near_copies_of_one_text_are_compared_with_few_leaders(spark):
+    """Made-up near copies, every one of them less like the others than like their source."""
+    rng = random.Random(9)
+    source = sentence(rng, 300, 10**6).split()
+    copies = []
+    for i in range(300):
+        words = list(source)
+        for k in rng.sample(range(300), 4):
+            words[k] = f"x{i}-{k}"
+        copies.append((i, " ".join(words)))
+    got = jaccard_join.similar_groups(spark.createDataFrame(copies, "doc_id long, text string")).collect()
+    assert {r["component_id"] for r in got} == {0} and len(got) == 300
+
+
+def test_pipeline_from_documents_to_sequences(spark, tmp_path):
+    """Good documents stay, once each unless their source is repeated, and come back from their pieces."""
+    import corpus_pipeline
+
+    rng = random.Random(11)
+    good = [sentence(rng, 80, 10**5) for _ in range(30)]
+    near = [text + " and one more" for text in good[:5]]
+    texts = [*good, *good[:5], *near, None, "", "too short", "again and again " * 40]
+    rows = [(i, text, "en", None if i % 7 == 0 else f"s{i % 3}", len(text or "")) for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows + rows[:3], "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs, kept = spark.read.parquet(f"{tmp_path}/documents.parquet"), {}
+    for k, (name, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
+        result = stage(spark, docs, str(tmp_path))
+        assert result.columns == docs.columns
+        result.write.parquet(f"{tmp_path}/{k}")
+        docs = spark.read.parquet(f"{tmp_path}/{k}")
+        kept[name] = Counter(r["doc_id"] for r in docs.collect())
+    assert set(kept["quality_rules"]) == set(range(40)) and kept["quality_rules"][0] == 2
+    assert kept["exact_copies"] == Counter(range(5, 40))
+    assert kept["near_copies"] == Counter([*range(5, 30), *range(30, 35)])
+    assert set(kept["source_mix"]) <= set(kept["near_copies"]) and max(kept["source_mix"].values()) <= 3
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert len({r["sequence_id"] for r in pieces}) == len(pieces)
+    exact = Tokenizer.from_buffer(model("byte_bpe_50k.json"))
+    for i in {r["doc_id"] for r in pieces}:
+        own = {(r["start"], r["ids"]) for r in pieces if r["doc_id"] == i}
+        assert exact.decode(np.frombuffer(b"".join(ids for _, ids in sorted(own)), "<u4")[:-1]) == texts[i]
+
+
 def test_empty_tables(nothing):
     labels = nothing.select("doc_id", F.lit(1).alias("toxic"))
     for result in (sharding.shard_plan(nothing, sharding.even_tree(4)), exact_dedup.match_copies(nothing),
