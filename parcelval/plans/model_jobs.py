@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import hashlib
 import itertools
-import time
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -29,6 +28,7 @@ from parcelval.plans.ingest_jobs import scoring_frame
 from parcelval.schema import CATEGORICAL_FEATURES, SALES_COLUMNS
 from parcelval.session import run_dir, work_dir
 from parcelval.sources.store import export_csv_parts
+from parcelval.sources.versions import new_version, newest_version
 
 PASSTHROUGH = ["parcelid", "transactiondate", "recorded_at", "logerror"]
 DATE_PARTS = ["year", "month", "quarter"]
@@ -187,13 +187,14 @@ def tune_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
                                                   "train_mae double, valid_mae double, best_iteration int")
 
 
-def _folder_tag(folder: str) -> str:
+def folder_tag(folder: str) -> str:
+    """A short name for a data folder, for what is stored about it."""
     return hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:16]
 
 
 def _versions_path(spark: SparkSession, folder: str) -> str:
     """Where the refitted models of one data folder are published, one sub-folder per version."""
-    return f"{work_dir(spark)}/models/refit_gbt/{_folder_tag(folder)}"
+    return f"{work_dir(spark)}/models/refit_gbt/{folder_tag(folder)}"
 
 
 def refit_model(spark: SparkSession, folder: str) -> tuple[PipelineModel, int]:
@@ -203,31 +204,14 @@ def refit_model(spark: SparkSession, folder: str) -> tuple[PipelineModel, int]:
     model = M.fit_full(rows, feature_names(rows), params)
     used = rows.count()
     rows.unpersist()
-    saved = f"{run_dir(spark, 'refit_gbt')}/model"
-    model.write().save(saved)
-    # Moved into place once complete, so a half-written model is never the newest.
-    files, path = _files(spark, saved)
-    target = path(_versions_path(spark, folder))
-    files.mkdirs(target)
-    if not files.rename(path(saved), path(f"{target}/v{time.time_ns():020d}")):
-        raise OSError(f"could not publish the model saved at {saved}")
+    with new_version(spark, _versions_path(spark, folder)) as version:
+        model.write().save(f"{version}/model")
     return model, used
 
 
-def _files(spark: SparkSession, address: str):
-    """The file system that holds ``address``, and the maker of its paths."""
-    path = spark._jvm.org.apache.hadoop.fs.Path
-    return path(address).getFileSystem(spark._jsc.hadoopConfiguration()), path
-
-
 def latest_model(spark: SparkSession, folder: str) -> PipelineModel:
     """The newest published model of ``folder``; an error when there is none or it can't be read."""
-    base = _versions_path(spark, folder)
-    files, path = _files(spark, base)
-    if not files.exists(path(base)):
-        raise FileNotFoundError(f"no model has been published for {folder}")
-    newest = max(status.getPath().toString() for status in files.listStatus(path(base)))
-    return PipelineModel.load(newest)
+    return PipelineModel.load(f"{newest_version(spark, _versions_path(spark, folder))}/model")
 
 
 def refit_on_all_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -260,7 +244,8 @@ def score_snapshots(model: PipelineModel, snapshots: DataFrame, copy_october: bo
     return scoring.submission_table(rows.select("parcelid", "snapshot_year", *scores))
 
 
-def _export(spark: SparkSession, wide: DataFrame, name: str) -> DataFrame:
+def export_scores(spark: SparkSession, wide: DataFrame, name: str) -> DataFrame:
+    """Write the wide score table as headered CSV parts and read it back."""
     path = f"{run_dir(spark, name)}/submission"
     export_csv_parts(wide, path, header=True)
     return spark.read.option("header", "true").schema(wide.schema).csv(path)
@@ -269,19 +254,19 @@ def _export(spark: SparkSession, wide: DataFrame, name: str) -> DataFrame:
 def refit_and_score_periods(spark: SparkSession, folder: str) -> DataFrame:
     """Refit on all trimmed rows, score both snapshots (October copied) and export the table."""
     model, _ = refit_model(spark, folder)
-    return _export(spark, score_snapshots(model, tables.snapshots(spark, folder), True), "periods_copied")
+    return export_scores(spark, score_snapshots(model, tables.snapshots(spark, folder), True), "periods_copied")
 
 
 def score_from_saved_model(spark: SparkSession, folder: str) -> DataFrame:
     """Score both snapshots with the newest published model, without training; an error when there is none."""
     model = latest_model(spark, folder)
-    return _export(spark, score_snapshots(model, tables.snapshots(spark, folder), True), "periods_saved_model")
+    return export_scores(spark, score_snapshots(model, tables.snapshots(spark, folder), True), "periods_saved_model")
 
 
 def score_periods_each_month(spark: SparkSession, folder: str) -> DataFrame:
     """Refit on all trimmed rows and score each of October, November and December."""
     model, _ = refit_model(spark, folder)
-    return _export(spark, score_snapshots(model, tables.snapshots(spark, folder), False), "periods_each_month")
+    return export_scores(spark, score_snapshots(model, tables.snapshots(spark, folder), False), "periods_each_month")
 
 
 def target_encodings(rows: DataFrame, columns: list[str], smoothing: float) -> DataFrame:
