@@ -23,7 +23,6 @@ from parcelval.llm.packing import load_encoding
 
 BATCH_ROWS = 200
 BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
-LINK_TYPE = pa.struct([("a", pa.int32()), ("b", pa.int32())])
 
 
 class ByteTokenizer:
@@ -59,19 +58,31 @@ class PieceTokenizer:
         byte = BYTE_PIECE.fullmatch(piece)
         return bytes([int(byte[1], 16)]) if byte else piece.replace("▁", " ").encode()
 
-    def encode(self, text: str) -> list[int]:
-        return self.processor.encode(text)
+    def encode_all(self, texts: list[str]) -> list[list[int]]:
+        return self.processor.encode(texts, num_threads=1)
 
 
-def ends_to_places(ids: list[int], token_bytes: list[bytes]) -> dict[int, int]:
-    """For every byte offset where a token ends, how many tokens end there or before."""
-    return dict(zip(accumulate([len(token_bytes[i]) for i in ids]), range(1, len(ids) + 1)))
+def ends_to_places(ids: list[int], sizes: list[int]) -> dict[int, int]:
+    """For every byte offset where a token ends, how many tokens end there or before; ``sizes`` are those of all tokens."""
+    return dict(zip(accumulate(map(sizes.__getitem__, ids)), range(1, len(ids) + 1)))
 
 
-def align(a: list[int], b: list[int], bytes_a: list[bytes], bytes_b: list[bytes]) -> list[tuple[int, int]]:
+def align(a: list[int], b: list[int], sizes_a: list[int], sizes_b: list[int]) -> tuple[list[int], list[int]]:
     """Where the groups end: places in ``a`` and in ``b`` of the offsets that both lists of tokens share."""
-    ends_a, ends_b = ends_to_places(a, bytes_a), ends_to_places(b, bytes_b)
-    return [(ends_a[end], ends_b[end]) for end in sorted(ends_a.keys() & ends_b.keys())]
+    ends_a, ends_b = ends_to_places(a, sizes_a), ends_to_places(b, sizes_b)
+    # Dictionaries keep the order of their keys, so the shared ones come out sorted.
+    shared = list(filter(ends_b.__contains__, ends_a))
+    return list(map(ends_a.__getitem__, shared)), list(map(ends_b.__getitem__, shared))
+
+
+def spell_groups(a: list[str], b: list[str], cuts_a: list[int], cuts_b: list[int]) -> str:
+    """The groups as text, from the ids' names and where the groups end."""
+    groups, i, j = [], 0, 0
+    for k, m in zip(cuts_a, cuts_b):
+        left, right = a[i] if k - i == 1 else ",".join(a[i:k]), b[j] if m - j == 1 else ",".join(b[j:m])
+        groups.append(f"{left}|{right}")
+        i, j = k, m
+    return ";".join(groups)
 
 
 def align_texts(docs: DataFrame, byte_model: bytes, piece_model: bytes, id_col: str = "doc_id",
@@ -81,47 +92,46 @@ def align_texts(docs: DataFrame, byte_model: bytes, piece_model: bytes, id_col:
     ``byte_model`` is the content of a byte-level ``tokenizers`` JSON file (A),
     ``piece_model`` of a sentencepiece file (B). Adds the numbers of tokens
     ``n_a`` and ``n_b``, ``groups`` as text (``a1,a2|b1;a3|b2,b3``) and
-    ``links``, the pair of ids that ends each group. Null and empty texts, and
+    ``links``, the pair of ids that ends each group: A's in the upper 32 bits,
+    B's in the lower. Null and empty texts, and
     those that a tokenizer doesn't give back byte for byte, have no tokens.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, second = ByteTokenizer(byte_model), PieceTokenizer(piece_model)
-        names_a, names_b = [str(i) for i in range(len(first.bytes))], [str(i) for i in range(len(second.bytes))]
+        sizes_a, sizes_b = list(map(len, first.bytes)), list(map(len, second.bytes))
+        names = [str(i) for i in range(max(len(sizes_a), len(sizes_b)))]
         for rows in batches:
             for at in range(0, rows.num_rows, BATCH_ROWS):
                 some = rows.slice(at, BATCH_ROWS)
-                sizes_a, sizes_b, groups, linked_a, linked_b, ends = [], [], [], [], [], [0]
-                for value in some.column(1):
-                    body = value.as_py() or ""
-                    a, b = (first.encode(" " + body), second.encode(body)) if body else ([], [])
+                n_a, n_b, groups, links, ends = [], [], [], [np.empty(0, np.int64)], [0]
+                bodies = [body or "" for body in some.column(1).to_pylist()]
+                for body, b in zip(bodies, second.encode_all(bodies)):
+                    a = first.encode(" " + body) if body else []
                     want = (" " + body).encode() if body else b""
-                    if b"".join([first.bytes[i] for i in a]) != want or b"".join([second.bytes[i] for i in b]) != want:
+                    if b"".join(map(first.bytes.__getitem__, a)) != want or b"".join(map(second.bytes.__getitem__, b)) != want:
                         a, b = [], []
-                    cuts = align(a, b, first.bytes, second.bytes)
-                    spelt_a, spelt_b = [names_a[i] for i in a], [names_b[i] for i in b]
-                    starts = [(0, 0), *cuts[:-1]]
-                    groups.append(";".join([f"{','.join(spelt_a[i:k])}|{','.join(spelt_b[j:m])}"
-                                            for (i, j), (k, m) in zip(starts, cuts)]))
-                    sizes_a.append(len(a))
-                    sizes_b.append(len(b))
-                    linked_a += [a[k - 1] for k, _ in cuts]
-                    linked_b += [b[m - 1] for _, m in cuts]
-                    ends.append(len(linked_a))
-                pairs = pa.StructArray.from_arrays([pa.array(linked_a, pa.int32()), pa.array(linked_b, pa.int32())], fields=list(LINK_TYPE))
+                    cuts_a, cuts_b = align(a, b, sizes_a, sizes_b)
+                    groups.append(spell_groups(list(map(names.__getitem__, a)), list(map(names.__getitem__, b)), cuts_a, cuts_b))
+                    n_a.append(len(a))
+                    n_b.append(len(b))
+                    last_a, last_b = (np.array(ids, np.int64)[np.array(cuts, np.int64) - 1] for ids, cuts in ((a, cuts_a), (b, cuts_b)))
+                    links.append((last_a << 32) + last_b)
+                    ends.append(ends[-1] + len(cuts_a))
                 yield pa.RecordBatch.from_arrays(
-                    [some.column(0), pa.array(sizes_a, pa.int64()), pa.array(sizes_b, pa.int64()), pa.array(groups, pa.string()),
-                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs)], names=["id", "n_a", "n_b", "groups", "links"])
+                    [some.column(0), pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(groups, pa.string()),
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(links)))],
+                    names=["id", "n_a", "n_b", "groups", "links"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text).cast("string").alias("body"))
     id_type = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"id {id_type}, n_a long, n_b long, groups string, links array<struct<a:int,b:int>>"
-                           ).withColumnRenamed("id", id_col)
+    return rows.mapInArrow(run, f"id {id_type}, n_a long, n_b long, groups string, links array<long>").withColumnRenamed("id", id_col)
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
-    """How many links hold each pair of ids (``a``, ``b``, ``n``), and whether it is the ``best`` of its ``b``, ties included."""
-    counts = aligned.select(F.explode("links").alias("link")).groupBy("link.a", "link.b").agg(F.count("*").alias("n"))
-    return counts.withColumn("best", F.col("n") == F.max("n").over(Window.partitionBy("b")))
+    """Every ``link`` that occurs, how often (``n``), and whether it is the ``best`` of its token of B, ties included."""
+    counts = aligned.select(F.explode("links").alias("link")).groupBy("link").agg(F.count("*").alias("n"))
+    same = Window.partitionBy(F.col("link").bitwiseAND(0xFFFFFFFF))
+    return counts.withColumn("best", F.col("n") == F.max("n").over(same))
 
 
 def rate_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
@@ -131,17 +141,15 @@ def rate_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     tokens that end together one is the other's ending, so the vocabularies'
     tokens have no more such pairs than about twice as many as they have bytes.
     """
-    table = counts.select((F.shiftleft(F.col("a").cast("long"), 32) + F.col("b")).alias("key"), "n", "best").toArrow().sort_by("key")
-    keys, n, best = (table.column(c).to_numpy() for c in table.column_names)
+    table = counts.select("link", "n", "best").toArrow().sort_by("link")
+    known, n, best = (table.column(c).to_numpy() for c in table.column_names)
     others = [c for c in aligned.columns if c != "links"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             links = rows.column("links")
             ends = links.offsets.to_numpy()
-            pairs = links.values
-            a, b = (pairs.field(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("a", "b"))
-            found = np.searchsorted(keys, (a << 32) + b)
+            found = np.searchsorted(known, links.values.to_numpy(zero_copy_only=False))
             totals = [np.concatenate(([0], np.cumsum(values)))[ends] for values in (best[found], n[found])]
             added = [np.diff(x).astype(np.int64) for x in (ends, *totals)]
             yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in others), *map(pa.array, added)],

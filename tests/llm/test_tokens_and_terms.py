@@ -73,7 +73,7 @@ def test_alignment_equals_byte_by_byte_search(docs, rows):
         linked.update(links)
     short = docs.where("text IS NULL OR length(text) <= 5000")
     aligned = token_alignment.align_texts(short, model("byte_bpe_50k.json"), model("piece_bpe_32k.model"))
-    assert {r["doc_id"]: (r["n_a"], r["n_b"], r["groups"], [tuple(x) for x in r["links"]]) for r in aligned.collect()} == want
+    assert {r["doc_id"]: (r["n_a"], r["n_b"], r["groups"], [(x >> 32, x & 0xFFFFFFFF) for x in r["links"]]) for r in aligned.collect()} == want
     best = Counter()
     for (_, b), n in linked.items():
         best[b] = max(best[b], n)
