@@ -93,8 +93,8 @@ def align_texts(docs: DataFrame, byte_model: bytes, piece_model: bytes, id_col:
     ``piece_model`` of a sentencepiece file (B). Adds the numbers of tokens
     ``n_a`` and ``n_b``, ``groups`` as text (``a1,a2|b1;a3|b2,b3``) and
     ``links``, the pair of ids that ends each group: A's in the upper 32 bits,
-    B's in the lower. Null and empty texts, and
-    those that a tokenizer doesn't give back byte for byte, have no tokens.
+    B's in the lower. Null and empty texts, and those that a tokenizer doesn't
+    give back byte for byte, have no tokens. Repeated rows are aligned each.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, second = ByteTokenizer(byte_model), PieceTokenizer(piece_model)
