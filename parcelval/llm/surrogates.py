@@ -8,6 +8,8 @@ or an entity that really occurs, are drawn again until all are distinct.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +44,8 @@ ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 SYLLABLES = {"latin": ["ba", "de", "fi", "go", "ka", "le", "mi", "no", "pa", "re", "si", "to", "va", "we", "zi", "lu"],
              "cyrillic": ["ба", "де", "фи", "го", "ка", "ле", "ми", "но", "па", "ре", "си", "то", "ва", "ве", "зи", "лу"]}
 ENDINGS = {"latin": ("n", "na"), "cyrillic": ("н", "на")}
+# Letters that initials are drawn from.
+ALPHABETS = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ", "ÀÂÄÇÉÈÊËÎÏÔÖÙÛÜÑ")
 
 
 def kind_of(entity: Column) -> Column:
@@ -70,41 +74,80 @@ def _respell(value: Column, digest: Column) -> Column:
     return F.array_join(F.transform(F.split(value, ""), other), "")
 
 
-def _name(entity: Column, key: str, attempt: int) -> Column:
+def _digest(key: str, attempt: Column, value: Column) -> Column:
+    return F.sha2(F.concat_ws("\x00", F.lit(key), attempt.cast("string"), F.lower(value)), 256)
+
+
+def _other_initials(letters: Column, key: str) -> Column:
+    """Single letters moved along their alphabet by a keyed step, so different initials stay different."""
+    old, new = "", ""
+    for alphabet in ALPHABETS:
+        step = 1 + int(hashlib.sha256(key.encode()).hexdigest(), 16) % (len(alphabet) - 1)
+        moved = alphabet[step:] + alphabet[:step]
+        old, new = old + alphabet + alphabet.lower(), new + moved + moved.lower()
+    return F.translate(letters, old, new)
+
+
+def _new_word(word: Column, key: str, attempt: Column, female: Column) -> Column:
+    """A made-up name in lower case for one name word; it grows by a syllable with every attempt."""
+    digest = _digest(key, attempt, word)
+
+    def built(script: str) -> Column:
+        syllables = F.array(*map(F.lit, SYLLABLES[script]))
+        body = F.transform(F.sequence(F.lit(0), attempt + 3), lambda i: F.element_at(syllables, F.pmod(_nibble(digest, i), F.lit(16)) + 1))
+        man, woman = ENDINGS[script]
+        return F.concat(F.array_join(body, ""), F.when(female, woman).otherwise(man))
+
+    return F.when(word.rlike(r"\p{IsCyrillic}"), built("cyrillic")).otherwise(built("latin"))
+
+
+def _pieces(entity: Column) -> Column:
+    """A titled name's parts after the title, each with the sign that ends it."""
+    return F.split(F.regexp_extract(entity, r"^.*? (.*)$", 1), r"(?<=[ .'’-])")
+
+
+def _word(piece: Column) -> Column:
+    return F.regexp_extract(piece, r"^([\p{L}\p{M}]*)", 1)
+
+
+def _stays(piece: Column) -> Column:
+    return piece.rlike(rf"^(?:\P{{L}}*|(?:{PARTICLES}) |(?:{DEGREES})[. ]|[dl]['’])$")
+
+
+def name_words(entity: Column) -> Column:
+    """The distinct words of a titled name that are replaced, in lower case, without initials."""
+    replaced = F.filter(_pieces(entity), lambda piece: ~_stays(piece) & (F.char_length(_word(piece)) > 1))
+    return F.array_distinct(F.transform(replaced, lambda piece: F.lower(_word(piece))))
+
+
+def _name(entity: Column, key: str, attempts: Column | None) -> Column:
     """The entity's title with new names of the same gender and script.
 
     Every name word is replaced by itself, so a surname reads the same with and
-    without a first name. Initials stay initials; particles and degrees stay.
+    without a first name. ``attempts`` maps words whose first draws collided to
+    the attempt that didn't. Initials stay initials; particles and degrees stay.
     """
     female = F.regexp_extract(entity, r"^([^. ]+)", 1).isin(*FEMALE)
 
-    def built(digest: Column, script: str) -> Column:
-        syllables = F.array(*map(F.lit, SYLLABLES[script]))
-        body = [F.element_at(syllables, F.pmod(_nibble(digest, F.lit(i)), F.lit(16)) + 1) for i in range(4 + attempt)]
-        man, woman = ENDINGS[script]
-        return F.concat(*body, F.when(female, woman).otherwise(man))
-
     def other(piece: Column) -> Column:
-        word = F.regexp_extract(piece, r"^([\p{L}\p{M}]*)", 1)
-        digest = F.sha2(F.concat_ws("\x00", F.lit(key), F.lit(str(attempt)), F.lower(word)), 256)
-        new = F.when(word.rlike(r"\p{IsCyrillic}"), built(digest, "cyrillic")).otherwise(built(digest, "latin"))
-        new = F.when(F.char_length(word) == 1, F.substring(new, 1, 1)).otherwise(new)
-        cased = F.when(word == F.upper(word), F.upper(new)).when(word == F.lower(word), new).otherwise(F.initcap(new))
-        stays = piece.rlike(rf"^(?:\P{{L}}*|(?:{PARTICLES}) |(?:{DEGREES})[. ]|[dl]['’])$")
-        return F.when(stays, piece).otherwise(F.concat(cased, F.substr(piece, F.char_length(word) + 1)))
+        word = _word(piece)
+        attempt = F.lit(0) if attempts is None else F.coalesce(F.try_element_at(attempts, F.lower(word)), F.lit(0))
+        new = _new_word(word, key, attempt, female)
+        cased = (F.when(F.char_length(word) == 1, _other_initials(word, key)).when(word == F.upper(word), F.upper(new))
+                 .when(word == F.lower(word), new).otherwise(F.initcap(new)))
+        return F.when(_stays(piece), piece).otherwise(F.concat(cased, F.substr(piece, F.char_length(word) + 1)))
 
-    pieces = F.split(F.regexp_extract(entity, r"^.*? (.*)$", 1), r"(?<=[ .'’-])")
-    return F.concat(F.regexp_extract(entity, r"^(.*? )", 1), F.array_join(F.transform(pieces, other), ""))
+    return F.concat(F.regexp_extract(entity, r"^(.*? )", 1), F.array_join(F.transform(_pieces(entity), other), ""))
 
 
-def surrogate(entity: Column, key: str, attempt: int = 0) -> Column:
+def surrogate(entity: Column, key: str, attempt: int = 0, attempts: Column | None = None) -> Column:
     """The replacement of an entity: same kind, length, letter case and punctuation.
 
     Mail addresses keep their last label, phone numbers their country code or leading zero,
     network addresses stay within range and names keep title, gender and script.
-    Names grow by a syllable with every attempt, so there are always new ones.
+    Names are drawn word by word, with the ``attempts`` of single words.
     """
-    digest = F.sha2(F.concat_ws("\x00", F.lit(key), F.lit(str(attempt)), F.lower(entity)), 256)
+    digest = _digest(key, F.lit(attempt), entity)
     kind = kind_of(entity)
     head = F.regexp_extract(entity, r"^(\+\d{1,3}|\(?0|[18](?=\D))", 1)
     tail = F.regexp_extract(entity, r"(\.\p{L}+)$", 1)
@@ -116,34 +159,58 @@ def surrogate(entity: Column, key: str, attempt: int = 0) -> Column:
                 tail)), digest), tail))
             .when(kind == "address", octets)
             .when(kind == "secret", F.when(F.upper(entity) == entity, F.upper(other_hex)).otherwise(other_hex))
-            .when(kind == "person", _name(entity, key, attempt))
+            .when(kind == "person", _name(entity, key, attempts))
             .otherwise(_respell(entity, digest)))
 
 
 def redraws(entities: DataFrame, key: str) -> DataFrame:
-    """The entities whose first replacement collides, with a distinct one.
+    """(entity, surrogate) for the entities whose first replacement can't stay, with a distinct one.
 
-    ``entities`` has one row per distinct ``entity``. Of entities that share a
-    replacement, the first in order keeps it; a replacement that is itself an
-    entity is never used. Each round redraws only the colliding ones.
+    ``entities`` has one row per distinct ``entity``. Names are settled word by
+    word, so a redrawn surname changes in every name that holds it.
     """
-    draws = cut_lineage(entities.select("entity", F.lit(0).alias("attempt"), surrogate(F.col("entity"), key).alias("surrogate")))
+    is_name = F.coalesce(kind_of(F.col("entity")) == "person", F.lit(False))
+    kinds = cut_lineage(entities.select("entity", is_name.alias("is_name")))
+    words = kinds.where("is_name").select("entity", F.explode(name_words(F.col("entity"))).alias("word"))
+    drawn = kinds.where("NOT is_name").select("entity", F.lit(False).alias("is_word")).unionByName(
+        words.select(F.col("word").alias("entity"), F.lit(True).alias("is_word")).distinct())
+    again = cut_lineage(_settled_redraws(cut_lineage(drawn), key))
+    attempts = (words.join(again.where("is_word").select(F.col("entity").alias("word"), "attempt"), "word").groupBy("entity")
+                .agg(F.map_from_entries(F.collect_list(F.struct("word", "attempt"))).alias("attempts")))
+    names = attempts.select("entity", surrogate(F.col("entity"), key, attempts=F.col("attempts")).alias("surrogate"))
+    return again.where("NOT is_word").select("entity", "surrogate").unionByName(names)
+
+
+def _settled_redraws(entities: DataFrame, key: str) -> DataFrame:
+    """The rows of ``entities`` (entities and single name words) that were redrawn, with attempt and surrogate.
+
+    Of rows that share a replacement, the first in order keeps it; one that
+    really occurs is never used. Each round redraws only the colliding ones.
+    """
+    entity, is_word = F.col("entity"), F.col("is_word")
+
+    def draw(rows: DataFrame, attempt: int) -> DataFrame:
+        new = F.when(is_word, _new_word(entity, key, F.lit(attempt), F.lit(False))).otherwise(surrogate(entity, key, attempt))
+        return cut_lineage(rows.select("entity", "is_word", F.lit(attempt).alias("attempt"), new.alias("surrogate")))
+
+    # Words are drawn with a man's ending; one that occurs with a woman's is taken as well.
+    occurring = entities.select(F.when(is_word, F.regexp_replace(entity, "(?<=n)a$|(?<=н)а$", "")).otherwise(entity).alias("surrogate"))
+    draws = draw(entities, 0)
     settled, pending, attempt = draws.limit(0), draws, 0
     while True:
-        taken = pending.join(entities.select(F.col("entity").alias("surrogate")), "surrogate", "left_semi")
+        taken = pending.join(occurring, "surrogate", "left_semi")
         if attempt:
             taken = taken.unionByName(pending.join(draws.select("surrogate"), "surrogate", "left_semi"))
             taken = taken.unionByName(pending.join(settled.select("surrogate"), "surrogate", "left_semi"))
         shared = (pending.groupBy("surrogate").agg(F.count("*").alias("n"), F.min("entity").alias("first")).where("n > 1"))
         losers = pending.join(shared, "surrogate").where("entity != first").select(pending.columns)
-        again = cut_lineage(taken.select(pending.columns).unionByName(losers).select("entity").distinct())
+        again = cut_lineage(taken.select(pending.columns).unionByName(losers).select("entity", "is_word").distinct())
         if attempt:
             settled = cut_lineage(settled.unionByName(pending.join(again, "entity", "left_anti")))
         if again.isEmpty():
             return settled
         attempt += 1
-        pending = cut_lineage(again.select("entity", F.lit(attempt).alias("attempt"),
-                                           surrogate(F.col("entity"), key, attempt).alias("surrogate")))
+        pending = draw(again, attempt)
 
 
 def replace_entities(docs: DataFrame, key: str, id_col: str = "doc_id", text: str = "text") -> DataFrame:

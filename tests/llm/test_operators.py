@@ -304,6 +304,17 @@ def test_colliding_surrogates_are_drawn_again(spark):
     assert new and len(set(final)) == 3000
 
 
+def test_a_surname_keeps_its_surrogate_after_a_collision(spark):
+    # Made-up surnames, each once alone and once behind a first name or an initial.
+    surnames = ["A" + "".join("abcdefghij"[int(d)] for d in str(i)) for i in range(3000)]
+    rows = [(i, f"Mr {n} met Mr John {n} and Mr J. {n}") for i, n in enumerate(surnames)] + [(5000, "Mr J. Aab"), (5001, "Mr K. Aab")]
+    rows = [(i, t.replace(" met ", ", ").replace(" and ", ", ")) for i, t in rows]
+    got = {r["doc_id"]: r["text"] for r in surrogates.replace_entities(spark.createDataFrame(rows, "doc_id long, text string"), "k").collect()}
+    new = [[part.split()[-1] for part in got[i].split(", ")] for i in range(3000)]
+    assert all(len(parts) == 3 and len(set(parts)) == 1 for parts in new)
+    assert len({parts[0] for parts in new}) == 3000 and got[5000] != got[5001]
+
+
 def test_toxicity_on_held_out_labels(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
