@@ -11,7 +11,11 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+from collections.abc import Callable, Iterable
+from multiprocessing.pool import ThreadPool
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +37,9 @@ from parcelval.sources.versions import new_version, newest_version
 PASSTHROUGH = ["parcelid", "transactiondate", "recorded_at", "logerror"]
 DATE_PARTS = ["year", "month", "quarter"]
 SMOOTHING_DEFAULT = 17.0
+# Model fits that run at a time; each alone leaves cores idle between its many short stages.
+FITS_AT_ONCE = 4
+T, R = TypeVar("T"), TypeVar("R")
 
 
 def training_rows(sales: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -150,12 +157,23 @@ def grid(space: dict[str, list[str]]) -> list[dict[str, str]]:
     return [dict(zip(names, combo)) for combo in itertools.product(*[space[n] for n in names])]
 
 
+def side_by_side(work: Callable[[T], R], items: Iterable[T], at_once: int) -> list[R]:
+    """``work`` of every item in order, with the Spark jobs of up to ``at_once`` items running at a time."""
+    with ThreadPool(at_once) as pool:
+        return pool.map(inheritable_thread_target(SparkSession.active())(work), items, chunksize=1)
+
+
 def tune_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
-    """Training and validation error of every 'gbt' grid point on one seeded split.
+    """Training and validation error of every 'gbt' grid point on one seeded split."""
+    return tune_grid(spark, folder)[0]
+
+
+def tune_grid(spark: SparkSession, folder: str, at_once: int = FITS_AT_ONCE) -> tuple[DataFrame, str]:
+    """The errors of every grid point, and the folder with each one's kept model under its id.
 
     Grid points that differ only in the number of trees share one fit at the
-    largest count: the error of every shorter ensemble is read off its curve.
-    Each combination's kept model is saved under its id.
+    largest count: shorter ensembles are its first trees. Up to ``at_once``
+    fits run at a time on the same cached rows.
     """
     space = search_space(spark, folder)["gbt"]
     combos = grid(space)
@@ -168,23 +186,26 @@ def tune_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
     groups: dict[tuple, list[int]] = {}
     for cid, combo in enumerate(combos):
         groups.setdefault(tuple(sorted((k, v) for k, v in combo.items() if k != "max_iter")), []).append(cid)
-    results = []
-    for members in groups.values():
+
+    def fit(members: list[int]) -> list[tuple]:
         longest = max(int(float(combos[c]["max_iter"])) for c in members)
-        params = M.GbtParams.from_values(combos[members[0]])
-        full = M.build_pipeline(names, fills, params, max_iter=longest).fit(train)
+        full = M.build_pipeline(names, fills, M.GbtParams.from_values(combos[members[0]]), max_iter=longest).fit(train)
         valid_curve = M.prefix_errors(full, valid)
         train_curve = M.prefix_errors(full, train)
+        results = []
         for cid in members:
             p = M.GbtParams.from_values(combos[cid])
             best = M.kept_length(valid_curve[:p.max_iter], p.patience)
-            kept = full if best == len(valid_curve) else M.build_pipeline(names, fills, p, max_iter=best).fit(train)
-            kept.write().save(f"{out}/combination_{cid}")
+            M.first_trees(full, best).write().save(f"{out}/combination_{cid}")
             results.append((cid, combos[cid], float(train_curve[best - 1]), float(valid_curve[best - 1]), best))
+        return results
+
+    results = [row for rows in side_by_side(fit, groups.values(), at_once) for row in rows]
     train.unpersist()
     valid.unpersist()
-    return spark.createDataFrame(sorted(results), "combination_id int, params map<string,string>, "
-                                                  "train_mae double, valid_mae double, best_iteration int")
+    errors = spark.createDataFrame(sorted(results, key=lambda r: r[0]), "combination_id int, params map<string,string>, "
+                                   "train_mae double, valid_mae double, best_iteration int")
+    return errors, out
 
 
 def folder_tag(folder: str) -> str:

@@ -30,6 +30,32 @@ def test_unknown_parameter_is_rejected():
         M.GbtParams.from_values({"num_leaves": "31"})
 
 
+def test_first_trees_equal_a_shorter_fit(spark, sf0001, tmp_path):
+    rows = MJ.training_rows(tables.sales(spark, sf0001), tables.snapshots(spark, sf0001))
+    train, valid = MJ.split_rows(rows)
+    names = MJ.feature_names(rows)
+    fills = M.missing_fills(train, names)
+    params = M.GbtParams(max_depth=3, subsampling_rate=0.7, feature_fraction="0.3")
+    longer, shorter = (M.build_pipeline(names, fills, params, max_iter=n).fit(train) for n in (6, 4))
+    cut = M.first_trees(longer, 4)
+    cut.write().save(str(tmp_path / "cut"))
+    scores = [[r[0] for r in m.transform(valid).select("prediction").collect()]
+              for m in (shorter, cut, PipelineModel.load(str(tmp_path / "cut")))]
+    assert scores[0] == scores[1] == scores[2] and M.gbt_stage(cut).getNumTrees == 4
+
+
+def test_grid_fits_side_by_side_equal_fits_one_by_one(spark, sf0001):
+    together, folder = MJ.tune_grid(spark, sf0001)
+    alone, _ = MJ.tune_grid(spark, sf0001, at_once=1)
+    rows = together.collect()
+    assert rows == alone.collect() and [r["combination_id"] for r in rows] == list(range(len(rows)))
+    _, valid = MJ.split_rows(MJ.training_rows(tables.sales(spark, sf0001), tables.snapshots(spark, sf0001)))
+    for r in rows:
+        saved = PipelineModel.load(f"{folder}/combination_{r['combination_id']}")
+        assert M.gbt_stage(saved).getNumTrees == r["best_iteration"]
+        assert math.isclose(_mae(saved.transform(valid).collect(), lambda v: v["prediction"]), r["valid_mae"], rel_tol=1e-9)
+
+
 def _mae(rows, pred):
     return sum(abs(pred(r) - r["logerror"]) for r in rows) / len(rows)
 
