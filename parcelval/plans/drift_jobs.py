@@ -1,13 +1,17 @@
-"""How assessed values moved between the two snapshots."""
+"""How assessed values moved between the snapshots, and how sold parcels differ from all."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelval.operators.columns import drop_feature_groups
+from parcelval.operators.shift import largest_gaps
 from parcelval.operators.spatial import assign_nearest_centre
+from parcelval.operators.split import trim_label
 from parcelval.plans import tables
 from parcelval.plans.spatial_jobs import AREA_REGION_SQL
+from parcelval.schema import DROP_BAD, DROP_MISSING, DROP_UNUSEFUL, PARCEL_ATTRIBUTES
 
 VALUE_MEASURES = ["taxvaluedollarcnt", "structuretaxvaluedollarcnt", "landtaxvaluedollarcnt"]
 
@@ -50,3 +54,37 @@ SELECT area_id, measure, count(*) AS parcels, sum(old) AS value_2016, sum(new) A
        sum(new) / nullif(sum(old), 0) AS value_ratio, median(new / nullif(old, 0)) AS median_ratio
 FROM m WHERE area_id IS NOT NULL AND old IS NOT NULL AND new IS NOT NULL GROUP BY area_id, measure
 """
+
+
+def population_shift(snapshots: DataFrame, sales: DataFrame) -> DataFrame:
+    """How far sold parcels, from which models learn, are distributed like all parcels, per year and feature."""
+    sold = trim_label(sales).select("parcelid", F.year("transactiondate").alias("snapshot_year"), F.lit(True).alias("_sold")).distinct()
+    rows = snapshots.join(sold, ["parcelid", "snapshot_year"], "left").withColumn("_sold", F.col("_sold").isNotNull())
+    columns = [c for c in drop_feature_groups(snapshots).columns if c != "snapshot_year"]
+    return largest_gaps(rows, columns, "snapshot_year", "_sold").select(
+        "snapshot_year", "column_name", F.col("rows").alias("parcels"), F.col("marked").alias("sold"),
+        F.col("rows_filled").alias("parcels_filled"), F.col("marked_filled").alias("sold_filled"), "largest_gap")
+
+
+def training_population_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """Where a model trained on sold parcels extrapolates: each feature's gap between sold and all parcels."""
+    return population_shift(tables.snapshots(spark, folder), tables.sales(spark, folder))
+
+
+_SHIFT_COLUMNS = [c for c in PARCEL_ATTRIBUTES if c not in {*DROP_MISSING, *DROP_UNUSEFUL, *DROP_BAD}]
+
+POPULATION_SHIFT_SQL = f"""
+WITH r AS (
+  SELECT p.*, EXISTS (SELECT 1 FROM recorded_sales s WHERE s.parcelid = p.parcelid
+                      AND year(s.transactiondate) = p.snapshot_year AND abs(s.logerror) <= 0.4) AS is_sold
+  FROM parcel_snapshots p)
+{" UNION ALL ".join(f'''
+SELECT snapshot_year, '{c}' AS column_name, any_value(parcels) AS parcels, any_value(sold) AS sold,
+       any_value(parcels_filled) AS parcels_filled, any_value(sold_filled) AS sold_filled,
+       max(abs(n / parcels_filled - m / nullif(sold_filled, 0))) AS largest_gap
+FROM (SELECT snapshot_year, count(*) OVER y AS parcels, count(*) FILTER (is_sold) OVER y AS sold,
+             count({c}) OVER y AS parcels_filled, count({c}) FILTER (is_sold) OVER y AS sold_filled,
+             CASE WHEN {c} IS NOT NULL THEN count({c}) OVER v END AS n, count({c}) FILTER (is_sold) OVER v AS m
+      FROM r WINDOW y AS (PARTITION BY snapshot_year), v AS (PARTITION BY snapshot_year ORDER BY {c}))
+GROUP BY snapshot_year''' for c in _SHIFT_COLUMNS)}
+"""
