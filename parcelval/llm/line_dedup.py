@@ -2,9 +2,11 @@
 
 Documents arrive in batches. A batch's long lines become a run: one row per
 line hash with the number of documents holding it and the largest of their ids,
-sorted by hash. A level that has gathered ``FAN_OUT`` runs is compacted into one
-run of the next level, so a line is rewritten once per level and few runs are
-open at a time. Repeated lines then leave all documents but the last.
+sorted by hash. Each batch is first merge-anti-joined with the earlier runs:
+lines that they lack start entries, known ones update theirs. A level that has
+gathered ``FAN_OUT`` runs is compacted into one run of the next level, so a line
+is rewritten once per level and few runs are open at a time. Repeated lines then
+leave all documents but the last.
 """
 
 from __future__ import annotations
@@ -35,21 +37,35 @@ def key_hash(key: Column) -> Column:
 
 
 class LineRuns:
-    """Runs of line hashes by level, each a written table."""
+    """Runs of line hashes by level, each a written table.
+
+    A line's first batch gives it an entry with ``documents`` and ``last_id``.
+    Later batches that hold it add updates, which compaction folds into the
+    entry. So ``new`` tells entries from updates, and every line has one entry.
+    """
 
     def __init__(self, fan_out: int = FAN_OUT):
         self.fan_out = fan_out
         self.levels: list[list[DataFrame]] = [[]]
 
+    def runs(self) -> list[DataFrame]:
+        return [run for runs in self.levels for run in runs]
+
     @staticmethod
     def _merge(runs: list[DataFrame]) -> DataFrame:
         return (reduce(DataFrame.unionByName, runs).groupBy("line")
-                .agg(F.sum("documents").alias("documents"), F.max("last_id").alias("last_id")))
+                .agg(F.sum("documents").alias("documents"), F.max("last_id").alias("last_id"), F.max("new").alias("new")))
 
     def add(self, lines: DataFrame) -> None:
         """Add a batch of distinct (``line``, ``id``) pairs; an id belongs to one batch only."""
-        run = lines.groupBy("line").agg(F.count("*").alias("documents"), F.max("id").alias("last_id"))
-        self._place(run, 0)
+        batch = lines.groupBy("line").agg(F.count("*").alias("documents"), F.max("id").alias("last_id"))
+        if self.runs():
+            batch = cut_lineage(batch)
+            new = self.unseen(batch).select("*", F.lit(True).alias("new"))
+            known = batch.join(self.entries().hint("merge"), "line", "left_semi").select("*", F.lit(False).alias("new"))
+            self._place(new.unionByName(known), 0)
+        else:
+            self._place(batch.withColumn("new", F.lit(True)), 0)
 
     def _place(self, run: DataFrame, level: int) -> None:
         if level == len(self.levels):
@@ -59,15 +75,17 @@ class LineRuns:
             full, self.levels[level] = self.levels[level], []
             self._place(self._merge(full), level + 1)
 
+    def entries(self) -> DataFrame:
+        """Every line that some run holds, once."""
+        return reduce(DataFrame.unionByName, [run.where("new").select("line") for run in self.runs()])
+
     def unseen(self, lines: DataFrame) -> DataFrame:
-        """The rows of ``lines`` whose line no run holds."""
-        for run in (run for runs in self.levels for run in runs):
-            lines = lines.join(run, "line", "left_anti")
-        return lines
+        """The rows of ``lines`` whose line no run holds, by a merge join."""
+        return lines.join(self.entries().hint("merge"), "line", "left_anti")
 
     def merged(self) -> DataFrame:
         """All runs as one."""
-        runs = [run for runs in self.levels for run in runs]
+        runs = self.runs()
         return runs[0] if len(runs) == 1 else self._merge(runs)
 
 

@@ -261,6 +261,24 @@ def test_repeated_lines_stay_once(docs, texts):
         assert (got[i]["text"], got[i]["n_lines"], got[i]["n_dropped"]) == ("\n".join(stay), len(lines), len(lines) - len(stay))
 
 
+def test_batches_of_lines_start_and_update_entries(spark):
+    rng = random.Random(8)
+    runs, held = line_dedup.LineRuns(fan_out=2), {}
+    for batch in range(5):
+        pairs = {(rng.randrange(12 * (batch + 1)), batch * 10 + rng.randrange(10)) for _ in range(25)} if batch != 2 else set()
+        lines = spark.createDataFrame(sorted(pairs), "line long, id long")
+        new = {r["line"] for r in runs.unseen(lines).collect()} if held else {line for line, _ in pairs}
+        assert new == {line for line, _ in pairs} - set(held)
+        runs.add(lines)
+        for line, i in pairs:
+            held.setdefault(line, set()).add(i)
+        # However many batches hold a line, one entry stands for it.
+        assert sorted(r["line"] for r in runs.entries().collect()) == sorted(held)
+    assert len(runs.runs()) < 5
+    got = {r["line"]: (r["documents"], r["last_id"]) for r in runs.merged().collect()}
+    assert got == {line: (len(ids), max(ids)) for line, ids in held.items()}
+
+
 def test_surrogates_keep_form_and_identity(spark):
     # All personal data here is made up for the test.
     rows = [(1, "Frau Muster, anna.b@mail.example.com, +1 (017) 555-7713 and 10.20.30.40"), (2, "Again anna.b@mail.example.com"),
