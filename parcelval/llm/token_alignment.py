@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, compress
 
 import numpy as np
 import pyarrow as pa
@@ -67,22 +67,34 @@ def ends_to_places(ids: list[int], sizes: list[int]) -> dict[int, int]:
     return dict(zip(accumulate(map(sizes.__getitem__, ids)), range(1, len(ids) + 1)))
 
 
-def align(a: list[int], b: list[int], sizes_a: list[int], sizes_b: list[int]) -> tuple[list[int], list[int]]:
+def align(a: list[int], b: list[int], sizes_a: list[int], sizes_b: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """Where the groups end: places in ``a`` and in ``b`` of the offsets that both lists of tokens share."""
     ends_a, ends_b = ends_to_places(a, sizes_a), ends_to_places(b, sizes_b)
-    # Dictionaries keep the order of their keys, so the shared ones come out sorted.
-    shared = list(filter(ends_b.__contains__, ends_a))
-    return list(map(ends_a.__getitem__, shared)), list(map(ends_b.__getitem__, shared))
+    # Dictionaries keep the order of their keys, so the shared ones come out sorted. Places start at 1.
+    places = list(map(ends_b.get, ends_a))
+    return np.array(list(compress(ends_a.values(), places)), np.int64), np.array(list(filter(None, places)), np.int64)
 
 
-def spell_groups(a: list[str], b: list[str], cuts_a: list[int], cuts_b: list[int]) -> str:
-    """The groups as text, from the ids' names and where the groups end."""
-    groups, i, j = [], 0, 0
-    for k, m in zip(cuts_a, cuts_b):
-        left, right = a[i] if k - i == 1 else ",".join(a[i:k]), b[j] if m - j == 1 else ",".join(b[j:m])
-        groups.append(f"{left}|{right}")
-        i, j = k, m
-    return ";".join(groups)
+def spelt_ids(size: int) -> pa.StringArray:
+    """All ids below ``size`` as text, first followed by a comma, then by a bar, then by a semicolon."""
+    return pa.array([f"{i}{sign}" for sign in ",|;" for i in range(size)])
+
+
+def spell_groups(a: np.ndarray, b: np.ndarray, cuts_a: np.ndarray, cuts_b: np.ndarray, names: pa.StringArray) -> str:
+    """The groups as text, from both lists of ids, where the groups end and ``spelt_ids``."""
+    if not len(cuts_a):
+        return ""
+    held_a, held_b = np.diff(cuts_a, prepend=0), np.diff(cuts_b, prepend=0)
+    row_a, row_b = a.copy(), b.copy()
+    row_a[cuts_a - 1] += len(names) // 3
+    row_b[cuts_b - 1] += len(names) // 3 * 2
+    # A token stands behind those of its own list before it and those of the other list's earlier groups.
+    rows = np.empty(len(a) + len(b), np.int64)
+    rows[np.arange(len(a)) + np.repeat(cuts_b - held_b, held_a)] = row_a
+    rows[np.arange(len(b)) + np.repeat(cuts_a, held_b)] = row_b
+    # Arrow lays the chosen texts end to end.
+    _, ends, letters = names.take(pa.array(rows)).buffers()
+    return letters[:int(np.frombuffer(ends, np.int32)[len(rows)]) - 1].to_pybytes().decode()
 
 
 def align_texts(docs: DataFrame, byte_model: bytes, piece_model: bytes, id_col: str = "doc_id",
@@ -99,7 +111,7 @@ def align_texts(docs: DataFrame, byte_model: bytes, piece_model: bytes, id_col:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, second = ByteTokenizer(byte_model), PieceTokenizer(piece_model)
         sizes_a, sizes_b = list(map(len, first.bytes)), list(map(len, second.bytes))
-        names = [str(i) for i in range(max(len(sizes_a), len(sizes_b)))]
+        names = spelt_ids(max(len(sizes_a), len(sizes_b)))
         for rows in batches:
             for at in range(0, rows.num_rows, BATCH_ROWS):
                 some = rows.slice(at, BATCH_ROWS)
@@ -108,14 +120,14 @@ def align_texts(docs: DataFrame, byte_model: bytes, piece_model: bytes, id_col:
                 for body, b in zip(bodies, second.encode_all(bodies)):
                     a = first.encode(" " + body) if body else []
                     want = (" " + body).encode() if body else b""
-                    if b"".join(map(first.bytes.__getitem__, a)) != want or b"".join(map(second.bytes.__getitem__, b)) != want:
+                    if first.encoding.decode_bytes(a) != want or b"".join(map(second.bytes.__getitem__, b)) != want:
                         a, b = [], []
                     cuts_a, cuts_b = align(a, b, sizes_a, sizes_b)
-                    groups.append(spell_groups(list(map(names.__getitem__, a)), list(map(names.__getitem__, b)), cuts_a, cuts_b))
+                    ids_a, ids_b = np.array(a, np.int64), np.array(b, np.int64)
+                    groups.append(spell_groups(ids_a, ids_b, cuts_a, cuts_b, names))
                     n_a.append(len(a))
                     n_b.append(len(b))
-                    last_a, last_b = (np.array(ids, np.int64)[np.array(cuts, np.int64) - 1] for ids, cuts in ((a, cuts_a), (b, cuts_b)))
-                    links.append((last_a << 32) + last_b)
+                    links.append((ids_a[cuts_a - 1] << 32) + ids_b[cuts_b - 1])
                     ends.append(ends[-1] + len(cuts_a))
                 yield pa.RecordBatch.from_arrays(
                     [some.column(0), pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(groups, pa.string()),
