@@ -205,8 +205,21 @@ def components(links: DataFrame) -> DataFrame:
             return parts
 
 
-def follow_leaders(entries: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Links found by comparing nodes with leaders, and the parts they make.
+def join_parts(parts: DataFrame, links: DataFrame) -> DataFrame:
+    """``parts`` after more links: of all links between two parts only one is followed."""
+    named = links
+    for side in ("a", "b"):
+        named = named.join(parts.select(F.col("node").alias(side), F.col("part").alias(f"part_{side}")), side, "left")
+    ends = [F.coalesce(f"part_{side}", side) for side in ("a", "b")]
+    between = named.where(ends[0] != ends[1]).select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
+    joined = components(cut_lineage(between))
+    moved = parts.join(joined.select(F.col("node").alias("part"), F.col("part").alias("new")), "part", "left")
+    return cut_lineage(moved.select("node", F.coalesce("new", "part").alias("part"))
+                       .unionByName(joined.join(parts, "node", "left_anti")))
+
+
+def follow_leaders(entries: DataFrame, sets: DataFrame) -> DataFrame:
+    """The parts (``node``, ``part``) made by comparing nodes with leaders.
 
     ``entries`` has a row per node and prefix shingle. In every round all nodes
     draw a number and each shingle names the holder with the lowest as leader,
@@ -214,7 +227,7 @@ def follow_leaders(entries: DataFrame, sets: DataFrame) -> tuple[DataFrame, Data
     the ``LEADERS`` that most of its shingles name among those it isn't connected
     with. Rounds end once fewer than a tenth of the nodes asked find a link.
     """
-    links, parts, turn = None, None, 0
+    parts, turn = None, 0
     while True:
         placed = entries if parts is None else entries.join(parts, "node", "left")
         placed = placed.withColumn("part", F.col("node") if parts is None else F.coalesce("part", "node"))
@@ -227,15 +240,14 @@ def follow_leaders(entries: DataFrame, sets: DataFrame) -> tuple[DataFrame, Data
         ranked = votes.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("votes", "leader")), False).alias("ranked"))
         asked = cut_lineage(ranked.select(F.col("node").alias("a"), F.explode(F.slice("ranked", 1, LEADERS)["leader"]).alias("b")))
         found = cut_lineage(compare(asked, sets))
-        links = found if links is None else links.unionByName(found)
-        parts = components(links)
+        parts = components(found) if parts is None else join_parts(parts, found)
         turn += 1
         if found.select("a").distinct().count() * 10 <= asked.select("a").distinct().count():
-            return links, parts
+            return parts
 
 
-def link_nodes(sets: DataFrame) -> DataFrame:
-    """Links that connect every pair of similar nodes, directly or over others.
+def connected_nodes(sets: DataFrame) -> DataFrame:
+    """Every linked node with the smallest node it reaches (``node``, ``part``).
 
     ``sets`` is a written table as ``joinable`` gives it. Members of a part
     aren't compared with each other once they are connected. A part is stored
@@ -244,7 +256,7 @@ def link_nodes(sets: DataFrame) -> DataFrame:
     entries = cut_lineage(sets.select("node", "n", F.size("tokens").alias("shared"), F.posexplode(
         F.slice("tokens", F.lit(1), F.col("prefix"))).alias("place", "token"))
         .select("node", "n", "token", (F.col("shared") - F.col("place")).alias("left")))
-    first, parts = follow_leaders(entries, sets)
+    parts = follow_leaders(entries, sets)
     named = sets.select("node").join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
     blocks = F.ceil(F.col("members") / GROUP_NODES)
     sized = named.join(named.groupBy("part").agg(F.count("*").alias("members")), "part")
@@ -267,7 +279,7 @@ def link_nodes(sets: DataFrame) -> DataFrame:
     others = grouped.join(sets.select(F.col("node"), "n"), "node").select("group", F.col("node").alias("b"), F.col("n").alias("n_b"))
     close = 100 * F.least("n", "n_b") >= THRESHOLD_PERCENT * F.greatest("n", "n_b")
     pairs = opened.join(others, "group").where(close).select(F.col("node").alias("a"), "b")
-    return cut_lineage(first.unionByName(compare(pairs, sets)))
+    return join_parts(parts, cut_lineage(compare(pairs, sets)))
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
@@ -282,7 +294,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text")
     nodes = cut_lineage(marked.where("node IS NOT NULL").groupBy("node").agg(
         F.first("n_shingles").alias("n"), F.min("id").alias("first_id")))
     sets = cut_lineage(joinable(docs, nodes.select("node", "n"), text))
-    parts = components(link_nodes(sets))
+    parts = connected_nodes(sets)
     placed = nodes.join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
     lowest = placed.groupBy("part").agg(F.min("first_id").alias("component_id"))
     named = cut_lineage(placed.join(lowest, "part").select("node", "component_id"))

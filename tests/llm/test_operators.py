@@ -362,6 +362,16 @@ def test_near_copies_of_one_text_are_compared_with_few_leaders(spark):
     assert {r["component_id"] for r in got} == {0} and len(got) == 300
 
 
+def test_parts_are_joined_over_one_link_each(spark, monkeypatch):
+    followed, find = [], jaccard_join.components
+    monkeypatch.setattr(jaccard_join, "components", lambda links: followed.append(links.count()) or find(links))
+    parts = spark.createDataFrame([(n, 0) for n in range(20)] + [(n, 20) for n in range(20, 40)], "node long, part long")
+    links = spark.createDataFrame([(a, b) for a in range(20) for b in range(20, 40)] + [(50, 30), (61, 60)], "a long, b long")
+    got = {r["node"]: r["part"] for r in jaccard_join.join_parts(parts, links).collect()}
+    assert got == {**{n: 0 for n in [*range(40), 50]}, 60: 60, 61: 60}
+    assert followed == [3]
+
+
 def test_pipeline_from_documents_to_sequences(spark, tmp_path):
     """Good documents stay, once each unless their source is repeated, and come back from their pieces."""
     import corpus_pipeline
