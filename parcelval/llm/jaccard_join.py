@@ -5,7 +5,8 @@ dealt by hash to tasks that find the shared ones; a text with too few of them
 has no partner and leaves. The rest are compared with one candidate leader each
 and form groups. Each group keeps the union of its shingles. A text is then a
 query against other groups: only where its overlap with a group's union could
-reach the threshold is the group opened and its members compared.
+reach the threshold is it compared, first with the group's most typical member
+and, where that leaves the two apart, with the others.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ CROWD = 32
 MOST = 2 ** 31 - 1
 SLICE_TEXTS = 2_000
 GROUP_NODES = 64
+# Bands of text lengths per doubling.
+SIZE_BANDS = 16
 LEADERS = 2
 # Most leading hash bits that name a range: enough for 10^13 shingles.
 MOST_BITS = 22
@@ -258,10 +261,13 @@ def connected_nodes(sets: DataFrame) -> DataFrame:
         .select("node", "n", "token", (F.col("shared") - F.col("place")).alias("left")))
     parts = follow_leaders(entries, sets)
     named = sets.select("node").join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
-    blocks = F.ceil(F.col("members") / GROUP_NODES)
-    sized = named.join(named.groupBy("part").agg(F.count("*").alias("members")), "part")
-    grouped = cut_lineage(sized.withColumn("group", F.xxhash64("part", F.pmod(F.xxhash64("node"), blocks))))
-    placed = entries.join(grouped, "node")
+    sized = named.join(named.groupBy("part").agg(F.count("*").alias("members")), "part").join(sets.select("node", "n"), "node")
+    # Texts of a large part are grouped by length, so that the shortest of a group tells much about the others.
+    banded = sized.withColumn("band", F.when(F.col("members") > GROUP_NODES, F.floor(F.log2("n") * SIZE_BANDS)).otherwise(0))
+    filled = banded.groupBy("part", "band").agg(F.ceil(F.count("*") / GROUP_NODES).alias("blocks"))
+    grouped = cut_lineage(banded.join(filled, ["part", "band"]).select(
+        "node", "n", "part", "members", F.xxhash64("part", "band", F.pmod(F.xxhash64("node"), "blocks")).alias("group")))
+    placed = entries.join(grouped.drop("n"), "node")
     contested = placed.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high")
     placed = cut_lineage(placed.join(contested.select("token"), "token"))
     columns = placed.groupBy("token", "group", "part", "members").agg(F.max("left").alias("left"), F.min("n").alias("n"))
@@ -271,14 +277,23 @@ def connected_nodes(sets: DataFrame) -> DataFrame:
             & ((100 + THRESHOLD_PERCENT) * F.least("q.left", "g.left") >= THRESHOLD_PERCENT * (F.col("q.n") + F.col("g.n"))))
     queries = cut_lineage(placed.alias("q").join(columns.alias("g"), (F.col("q.token") == F.col("g.token")) & asks)
                           .select("q.node", "g.group").distinct())
-    unions = (sets.join(grouped, "node").join(queries.select("group").distinct(), "group", "left_semi")
-              .groupBy("group").agg(F.array_distinct(F.flatten(F.collect_list("tokens"))).alias("union")))
+    unions = (sets.join(grouped.drop("n"), "node").join(queries.select("group").distinct(), "group", "left_semi")
+              .groupBy("group").agg(F.array_distinct(F.flatten(F.collect_list("tokens"))).alias("union"), F.min("n").alias("least"),
+                                    F.max_by("node", F.struct(F.size("tokens") / F.col("n"), "node")).alias("typical")))
     overlap = F.size(F.array_intersect("tokens", "union"))
     opened = cut_lineage(queries.join(sets.select("node", "n", "tokens"), "node").join(unions, "group")
-                         .where(100 * overlap >= THRESHOLD_PERCENT * F.col("n")).select("node", "n", "group"))
-    others = grouped.join(sets.select(F.col("node"), "n"), "node").select("group", F.col("node").alias("b"), F.col("n").alias("n_b"))
+                         .where((100 * overlap >= THRESHOLD_PERCENT * F.col("n"))
+                                & ((100 + THRESHOLD_PERCENT) * overlap >= THRESHOLD_PERCENT * (F.col("n") + F.col("least"))))
+                         .select("node", "n", "group", "typical"))
+    others = grouped.select("group", F.col("node").alias("b"), F.col("n").alias("n_b"))
     close = 100 * F.least("n", "n_b") >= THRESHOLD_PERCENT * F.greatest("n", "n_b")
-    pairs = opened.join(others, "group").where(close).select(F.col("node").alias("a"), "b")
+    parts = join_parts(parts, cut_lineage(compare(opened.select(F.col("node").alias("a"), F.col("typical").alias("b")), sets)))
+    # A part may have grown, but a group always lies in one part.
+    for side in ("node", "typical"):
+        named = parts.select(F.col("node").alias(side), F.col("part").alias(f"part_{side}"))
+        opened = opened.join(named, side, "left").withColumn(f"part_{side}", F.coalesce(f"part_{side}", side))
+    apart = opened.where("part_node != part_typical")
+    pairs = apart.join(others, "group").where(close & (F.col("b") != F.col("typical"))).select(F.col("node").alias("a"), "b")
     return join_parts(parts, cut_lineage(compare(pairs, sets)))
 
 

@@ -372,6 +372,30 @@ def test_parts_are_joined_over_one_link_each(spark, monkeypatch):
     assert followed == [3]
 
 
+def test_near_copies_outside_a_large_group_meet_few_of_its_texts(spark, monkeypatch):
+    """Copies of one made-up text with up to 12 changed words: some link with each other, others only nearly."""
+    rng = random.Random(5)
+    texts = []
+    for _ in range(400):
+        words = [f"w{i}" for i in range(200)]
+        for at in rng.sample(range(200), rng.randint(0, 12)):
+            words[at] = f"x{rng.randint(0, 3)}"
+        texts.append(words)
+    sets = [{tuple(words[i:i + 5]) for i in range(196)} for words in texts]
+    part = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if part[i] != part[j] and 100 * len(a & b) >= 75 * len(a | b):
+                low, high = sorted((part[i], part[j]))
+                part = [low if p == high else p for p in part]
+    asked, compare = [], jaccard_join.compare
+    monkeypatch.setattr(jaccard_join, "compare", lambda pairs, sets: asked.append(pairs.count()) or compare(pairs, sets))
+    rows = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in jaccard_join.similar_groups(rows).collect()}
+    assert [got[i] for i in range(len(texts))] == part
+    assert sum(asked) < 30 * len(texts)
+
+
 def test_pipeline_from_documents_to_sequences(spark, tmp_path):
     """Good documents stay, once each unless their source is repeated, and come back from their pieces."""
     import corpus_pipeline
