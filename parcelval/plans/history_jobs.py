@@ -12,7 +12,7 @@ from parcelval.operators.joins import enrich_sales
 from parcelval.operators.known_sales import add_known_labels, distinct_sales
 from parcelval.operators.split import trim_label
 from parcelval.plans import tables
-from parcelval.plans.model_jobs import feature_names, first_candidates, search_space, training_rows
+from parcelval.plans.model_jobs import feature_names, first_candidates, search_space, side_by_side, training_rows
 from parcelval.session import cut_lineage, run_dir
 
 BACKTEST_YEARS = [2016, 2017]
@@ -73,9 +73,14 @@ def backtest_final_quarter(spark: SparkSession, folder: str) -> DataFrame:
     params = M.GbtParams.from_values(first_candidates(search_space(spark, folder)["gbt"]))
     sales, snapshots = tables.sales(spark, folder), tables.snapshots(spark, folder)
     out = run_dir(spark, "backtest_final_quarter")
-    for year in BACKTEST_YEARS:
-        predict_final_quarter(sales, snapshots, params, year).write.mode("append").parquet(f"{out}/predictions")
-    predictions = spark.read.parquet(f"{out}/predictions")
+
+    def predict(year: int) -> str:
+        path = f"{out}/predictions_{year}"
+        predict_final_quarter(sales, snapshots, params, year).write.mode("errorifexists").parquet(path)
+        return path
+
+    # The years don't depend on each other, and one fit alone leaves cores idle between its many short stages.
+    predictions = spark.read.parquet(*side_by_side(predict, BACKTEST_YEARS, len(BACKTEST_YEARS)))
     error = F.abs(F.col("prediction") - F.col("logerror"))
     (predictions.groupBy(F.year("transactiondate").alias("year"), F.month("transactiondate").alias("month"))
      .agg(F.count("*").alias("sales"), F.avg(error).alias("mae")).write.mode("errorifexists").parquet(f"{out}/errors"))

@@ -3,6 +3,7 @@
 import datetime
 import math
 import random
+import threading
 
 from pyspark.sql import functions as F
 
@@ -86,3 +87,16 @@ def test_backtest_covers_every_labelled_sale(spark, sf001):
     key = ["parcelid", "transactiondate", "logerror"]
     assert got.count() == want.count() and got.select(key).exceptAll(want.select(key)).isEmpty()
     assert all(math.isfinite(r["prediction"]) and abs(r["prediction"]) < 0.5 for r in got.collect())
+
+
+def test_backtest_fits_its_years_side_by_side(spark, sf0001, monkeypatch):
+    """Each year waits for the other one to have started."""
+    started = threading.Barrier(len(H.BACKTEST_YEARS), timeout=60)
+
+    def predict(sales, snapshots, params, year):
+        started.wait()
+        return spark.createDataFrame([(year, datetime.date(year, 10, 1), 0.5, 0.25)],
+                                     "parcelid long, transactiondate date, logerror double, prediction double")
+
+    monkeypatch.setattr(H, "predict_final_quarter", predict)
+    assert sorted(r["parcelid"] for r in H.backtest_final_quarter(spark, sf0001).collect()) == H.BACKTEST_YEARS
