@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelval.session import cut_lineage
+
 # A valid census tract-and-block code: exactly 14 ASCII digits.
 CENSUS_CODE = r"^[0-9]{14}\z"
 
@@ -40,16 +42,17 @@ def split_clean(df: DataFrame, key: list[str], rules: dict[str, Column] | None =
     """(clean, quarantine): rows without any violation, one copy per key; everything else.
 
     Every input row lands in exactly one of the two. Only rows of repeated
-    keys (found with a count per key) go through a multiset difference, so
-    the common case is two filters and an anti join.
+    keys (found with a count per key) go through a multiset difference. The
+    keys and their rows are written first: few keys are then broadcast, and the
+    other rows are never shuffled.
     """
     rules = rules or snapshot_rules()
     ok = F.lit(True)
     for c, cond in rules.items():
         ok = ok & (F.col(c).isNull() | cond)
     good, bad = df.where(ok), df.where(~ok)
-    repeated = good.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*key)
+    repeated = cut_lineage(good.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*key))
     single = good.join(repeated, on=key, how="left_anti")
-    copies = good.join(repeated, on=key, how="left_semi")
-    kept = copies.dropDuplicates(key)
+    copies = cut_lineage(good.join(repeated, on=key, how="left_semi"))
+    kept = cut_lineage(copies.dropDuplicates(key))
     return single.unionByName(kept), bad.unionByName(copies.exceptAll(kept))

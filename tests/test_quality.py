@@ -7,6 +7,7 @@ from parcelval.operators.history import change_log, merge_latest
 from parcelval.operators.quality import split_clean
 from parcelval.plans import quality_jobs as Q
 from tests.oracle import assert_same_rows, duckdb_result
+from tests.test_plans import plan_text
 
 CASES = [
     (Q.validate_property_snapshot, Q.VIOLATIONS_SQL),
@@ -32,6 +33,16 @@ def test_quarantine_takes_repeats_and_bad_rows(spark):
     assert sorted(r["parcelid"] for r in quarantine.collect()) == [1, 2, 3]
 
 
+def test_rows_with_a_key_of_their_own_are_not_shuffled(spark, tmp_path):
+    columns = "parcelid long, snapshot_year int, hashottuborspa string"
+    spark.createDataFrame([(i // 2 if i < 6 else i, 2016, "true") for i in range(50)], columns).write.parquet(f"{tmp_path}/rows")
+    rules = {"hashottuborspa": F.col("hashottuborspa") == "true"}
+    clean, quarantine = split_clean(spark.read.parquet(f"{tmp_path}/rows"), ["parcelid", "snapshot_year"], rules)
+    assert clean.count() == 47 and sorted(r["parcelid"] for r in quarantine.collect()) == [0, 1, 2]
+    assert "BroadcastHashJoin" in plan_text(spark, clean) and "SortMergeJoin" not in plan_text(spark, clean)
+    assert "Join" not in plan_text(spark, quarantine)
+
+
 def test_merge_is_idempotent_and_order_free(spark):
     a = spark.createDataFrame([(1, 2016, 5.0), (2, 2016, 7.0)], "parcelid long, snapshot_year int, v double")
     b = spark.createDataFrame([(1, 2017, None), (3, 2017, 1.0)], "parcelid long, snapshot_year int, v double")
