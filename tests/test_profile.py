@@ -88,3 +88,8 @@ def test_unsold_parcels_leave_before_the_join(spark):
     kept = maybe_sold(snapshots, sales.selectExpr("*", "year(transactiondate) AS _sale_year"))
     assert sorted(r["parcelid"] for r in kept.collect()) == [5, 1999]
     assert sorted(r["area"] for r in match_sales(sales, snapshots).collect()) == [10.0, 10.0, 3998.0]
+
+
+def test_matched_sales_are_joined_once(spark, sf0001):
+    """What the reports return reads the written matches, not the sales again."""
+    assert not [f for f in P.correlation_matrix(spark, sf0001).inputFiles() if "recorded_sales" in f]
