@@ -93,3 +93,5 @@ def test_unsold_parcels_leave_before_the_join(spark):
 def test_matched_sales_are_joined_once(spark, sf0001):
     """What the reports return reads the written matches, not the sales again."""
     assert not [f for f in P.correlation_matrix(spark, sf0001).inputFiles() if "recorded_sales" in f]
+    counts = P.profile_property_tables(spark, sf0001).where("section <> 'row_counts'")
+    assert not [f for f in counts.inputFiles() if "recorded_sales" in f]
