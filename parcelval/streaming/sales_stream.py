@@ -24,11 +24,13 @@ from parcelval.schema import SALES_SCHEMA
 
 SALE_KEY = ["parcelid", "transactiondate", "logerror"]
 OUTLIER_BOUND = 0.4
+# Most bytes of files in a micro-batch. Every batch opens and commits all state, so many small files share one.
+BATCH_BYTES = 64 << 20
 
 
-def read_sales_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
+def read_sales_stream(spark: SparkSession, landing: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Sales files of ``landing`` as a stream, oldest file first, with the declared schema."""
-    return (spark.readStream.schema(SALES_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
+    return (spark.readStream.schema(SALES_SCHEMA).option("maxBytesPerTrigger", batch_bytes)
             .parquet(landing))
 
 
@@ -53,9 +55,9 @@ def latest_rows(spark: SparkSession, table: str, key: list[str]) -> DataFrame:
     return latest.select(*key, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def ingest_sales(spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_trigger: int = 1) -> None:
+def ingest_sales(spark: SparkSession, landing: str, table: str, checkpoint: str, batch_bytes: int = BATCH_BYTES) -> None:
     """Run (or resume) the deduplicating ingest over every file now in ``landing``."""
-    sales = read_sales_stream(spark, landing, files_per_trigger)
+    sales = read_sales_stream(spark, landing, batch_bytes)
     distinct = sales.groupBy(*SALE_KEY).agg(F.min("recorded_at").alias("first_recorded_at"),
                                             F.count(F.lit(1)).alias("copies"))
     _run(distinct, table, checkpoint, "update")
@@ -67,9 +69,9 @@ def sales_table(spark: SparkSession, table: str) -> DataFrame:
         "parcelid", "logerror", "transactiondate", "first_recorded_at", "copies")
 
 
-def monthly_drift(spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_trigger: int = 1) -> None:
+def monthly_drift(spark: SparkSession, landing: str, table: str, checkpoint: str, batch_bytes: int = BATCH_BYTES) -> None:
     """Run (or resume) the running statistics of distinct sales per transaction year and month."""
-    sales = read_sales_stream(spark, landing, files_per_trigger).dropDuplicates(SALE_KEY)
+    sales = read_sales_stream(spark, landing, batch_bytes).dropDuplicates(SALE_KEY)
     label = F.col("logerror")
     stats = sales.groupBy(F.year("transactiondate").cast("int").alias("year"),
                           F.month("transactiondate").cast("int").alias("month")).agg(
@@ -87,11 +89,11 @@ def drift_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 def score_sales(spark: SparkSession, landing: str, snapshots: DataFrame, model: PipelineModel, sink: str,
-                checkpoint: str, files_per_trigger: int = 1) -> None:
+                checkpoint: str, batch_bytes: int = BATCH_BYTES) -> None:
     """Run (or resume) scoring of each distinct arriving sale; results append to a file sink."""
     from parcelval.plans.model_jobs import training_rows
 
-    sales = read_sales_stream(spark, landing, files_per_trigger).dropDuplicates(SALE_KEY)
+    sales = read_sales_stream(spark, landing, batch_bytes).dropDuplicates(SALE_KEY)
     scored = model.transform(training_rows(sales, snapshots))
     prediction = round_score(F.col("prediction"), 4)
     out = scored.select("parcelid", "transactiondate", "logerror", prediction.alias("prediction"),
