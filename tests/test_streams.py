@@ -29,3 +29,15 @@ def test_small_files_share_a_batch(spark, landing, tmp_path):
         assert ST.drift_table(spark, table).collect() == [(2016, 4, DAYS + 1, DAYS + 1, 0.5, 0.5, DAYS + 1)]
         counted.append(spark.read.parquet(table).select("batch_id").distinct().count())
     assert counted == [1, DAYS]
+
+
+def test_copies_count_once_in_any_batches(spark, landing, tmp_path):
+    """A sale delivered in every file is one row with its first arrival, however its files are batched."""
+    counted = []
+    for name, limit in (("together", {}), ("one_by_one", {"batch_bytes": 1})):
+        table = str(tmp_path / name)
+        ST.ingest_sales(spark, landing, table, f"{table}_progress", **limit)
+        rows = {r["parcelid"]: (r["first_recorded_at"].day, r["copies"]) for r in ST.sales_table(spark, table).collect()}
+        assert rows == {0: (1, DAYS), **{day: (day, 1) for day in range(1, DAYS + 1)}}
+        counted.append(spark.read.parquet(table).select("batch_id").distinct().count())
+    assert counted == [1, DAYS]
