@@ -10,11 +10,13 @@ changed keys into a table partitioned by batch id; re-running a batch after
 a failure replaces only that batch's partition, so the table is exactly once.
 The current value of a key is its row from the largest batch id. The
 checkpoint folder records progress, so a stopped query resumes where it
-left off. Scoring appends to a file sink, which is exactly once by itself.
+left off. Scoring appends each batch's new sales to such a table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,15 +36,15 @@ def read_sales_stream(spark: SparkSession, landing: str, batch_bytes: int = BATC
             .parquet(landing))
 
 
-def _publish(table: str):
+def _publish(table: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(table))
     return write
 
 
-def _run(stream: DataFrame, table: str, checkpoint: str, mode: str) -> None:
-    query = (stream.writeStream.outputMode(mode).foreachBatch(_publish(table))
+def _run(stream: DataFrame, checkpoint: str, mode: str, publish: Callable[[DataFrame, int], None]) -> None:
+    query = (stream.writeStream.outputMode(mode).foreachBatch(publish)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
@@ -60,7 +62,7 @@ def ingest_sales(spark: SparkSession, landing: str, table: str, checkpoint: str,
     sales = read_sales_stream(spark, landing, batch_bytes)
     distinct = sales.groupBy(*SALE_KEY).agg(F.min("recorded_at").alias("first_recorded_at"),
                                             F.count(F.lit(1)).alias("copies"))
-    _run(distinct, table, checkpoint, "update")
+    _run(distinct, checkpoint, "update", _publish(table))
 
 
 def sales_table(spark: SparkSession, table: str) -> DataFrame:
@@ -80,7 +82,7 @@ def monthly_drift(spark: SparkSession, landing: str, table: str, checkpoint: str
         F.avg(label).alias("mean_logerror"),
         F.avg(F.abs(label)).alias("mean_abs_logerror"),
         F.count(F.when(F.abs(label) > OUTLIER_BOUND, F.lit(1))).alias("outliers"))
-    _run(stats, table, checkpoint, "update")
+    _run(stats, checkpoint, "update", _publish(table))
 
 
 def drift_table(spark: SparkSession, table: str) -> DataFrame:
@@ -88,16 +90,26 @@ def drift_table(spark: SparkSession, table: str) -> DataFrame:
         "year", "month", "sales", "labelled", "mean_logerror", "mean_abs_logerror", "outliers")
 
 
-def score_sales(spark: SparkSession, landing: str, snapshots: DataFrame, model: PipelineModel, sink: str,
+def score_sales(spark: SparkSession, landing: str, snapshots: DataFrame, model: PipelineModel, table: str,
                 checkpoint: str, batch_bytes: int = BATCH_BYTES) -> None:
-    """Run (or resume) scoring of each distinct arriving sale; results append to a file sink."""
+    """Run (or resume) scoring of each distinct arriving sale.
+
+    A batch's new sales are known as a whole before they are joined, so only
+    the snapshot rows of sold parcels are shuffled.
+    """
     from parcelval.plans.model_jobs import training_rows
 
-    sales = read_sales_stream(spark, landing, batch_bytes).dropDuplicates(SALE_KEY)
-    scored = model.transform(training_rows(sales, snapshots))
-    prediction = round_score(F.col("prediction"), 4)
-    out = scored.select("parcelid", "transactiondate", "logerror", prediction.alias("prediction"),
-                        F.abs(prediction - F.col("logerror")).alias("abs_error"))
-    query = (out.writeStream.format("parquet").outputMode("append").option("path", sink)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        arrived = batch.persist()
+        scored = model.transform(training_rows(arrived, snapshots))
+        prediction = round_score(F.col("prediction"), 4)
+        _publish(table)(scored.select("parcelid", "transactiondate", "logerror", prediction.alias("prediction"),
+                                      F.abs(prediction - F.col("logerror")).alias("abs_error")), batch_id)
+        arrived.unpersist()
+
+    _run(read_sales_stream(spark, landing, batch_bytes).dropDuplicates(SALE_KEY), checkpoint, "append", publish)
+
+
+def scored_table(spark: SparkSession, table: str) -> DataFrame:
+    """The scores of all distinct sales that have arrived."""
+    return spark.read.parquet(table).drop("batch_id")

@@ -3,7 +3,10 @@
 import datetime as dt
 
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 
+from parcelval.plans import tables
 from parcelval.schema import SALES_SCHEMA
 from parcelval.streaming import sales_stream as ST
 
@@ -41,3 +44,14 @@ def test_copies_count_once_in_any_batches(spark, landing, tmp_path):
         assert rows == {0: (1, DAYS), **{day: (day, 1) for day in range(1, DAYS + 1)}}
         counted.append(spark.read.parquet(table).select("batch_id").distinct().count())
     assert counted == [1, DAYS]
+
+
+def test_scored_batches_are_complete_and_resume(spark, landing, sf0001, tmp_path):
+    """Every distinct sale is scored once, small files together, and running again adds nothing."""
+    model = PipelineModel([SQLTransformer(statement="SELECT *, 0.25 + 0.01 * month AS prediction FROM __THIS__")])
+    table = str(tmp_path / "scored")
+    for _ in range(2):
+        ST.score_sales(spark, landing, tables.snapshots(spark, sf0001), model, table, f"{table}_progress")
+        rows = [(r["parcelid"], r["prediction"], round(r["abs_error"], 9)) for r in ST.scored_table(spark, table).orderBy("parcelid").collect()]
+        assert rows == [(p, 0.29, 0.21) for p in range(DAYS + 1)]
+    assert spark.read.parquet(table).select("batch_id").distinct().count() == 1
