@@ -15,9 +15,9 @@ from parcelval.plans.ingest_jobs import scoring_frame
 def explain_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every parcel's October score of a model refitted on all trimmed sales, split into what each feature adds."""
     snapshots, month = tables.snapshots(spark, folder), scoring.TARGET_MONTHS[0]
-    model, _ = model_jobs.refit_model(spark, folder)
-    train = trim_label(model_jobs.training_rows(tables.sales(spark, folder), snapshots))
+    sold = model_jobs.stored_rows(spark, folder)
+    model, _ = model_jobs.refit_model(spark, folder, sold)
     rows = scoring_frame(snapshots, [month]).withColumns({
         "snapshot_year": (F.col("year") + F.lit(2016)).cast("int"), "month": F.lit(month),
         "quarter": quarter_of_month(F.lit(month))})
-    return explain_rows(model, train, rows, ["parcelid", "snapshot_year"])
+    return explain_rows(model, trim_label(sold), rows, ["parcelid", "snapshot_year"])

@@ -30,6 +30,14 @@ def test_unknown_parameter_is_rejected():
         M.GbtParams.from_values({"num_leaves": "31"})
 
 
+def test_training_rows_are_joined_once(spark, sf0001):
+    """Whatever reads the stored rows again joins nothing, and they are the joined ones."""
+    stored = MJ.stored_rows(spark, sf0001)
+    joined = MJ.training_rows(tables.sales(spark, sf0001), tables.snapshots(spark, sf0001))
+    assert "Join" in joined._jdf.queryExecution().toString() and "Join" not in stored._jdf.queryExecution().toString()
+    assert stored.columns == joined.columns and stored.count() == joined.count() and stored.exceptAll(joined).isEmpty()
+
+
 def test_first_trees_equal_a_shorter_fit(spark, sf0001, tmp_path):
     rows = MJ.training_rows(tables.sales(spark, sf0001), tables.snapshots(spark, sf0001))
     train, valid = MJ.split_rows(rows)
